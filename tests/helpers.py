@@ -62,7 +62,9 @@ def _norm(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
     try:
@@ -80,15 +82,15 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     rows = df.collect()
-    pdf = pd.DataFrame([r.asDict(recursive=True) for r in rows], columns=df.columns)
+    pdf = pd.DataFrame([tuple(r) for r in rows], columns=df.columns, dtype=object)
     return list(df.columns), rows_of(pdf)
 
 
 def assert_same(df, sql: str, base_dir: str) -> None:
     cols, got = spark_rows(df)
-    want_df = duck(base_dir).sql(sql).df()
-    assert list(want_df.columns) == cols, (list(want_df.columns), cols)
-    want = rows_of(want_df)
+    rel = duck(base_dir).sql(sql)
+    assert list(rel.columns) == cols, (list(rel.columns), cols)
+    want = rows_of(pd.DataFrame(rel.fetchall(), columns=rel.columns, dtype=object))
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert _close(a, b), (a, b)
