@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from caisse.operators import contacts as ops
 from caisse.session import table_path
+from caisse.sources.files import append_table
+from caisse.sources.messages import MessageSink, publish
 from caisse.sources.tables import read_table
 from caisse.sources.versioned import publish_version, read_current
 
@@ -51,3 +53,17 @@ def assign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def contact_batch(contacts: DataFrame, lot_id: int) -> DataFrame:
     """The contact rows of one batch, as the contact table holds them."""
     return contacts.where(F.col("lot_id") == lot_id).select("client_id", "email", "name")
+
+
+def sync_contacts(spark: SparkSession, batch: DataFrame, target: str, sink: MessageSink) -> DataFrame:
+    """Append one contact batch to the contact table, then publish the same batch to the
+    contact topic, and return the whole table read back.
+
+    The table is written first, as the sync job always did; the topic gets
+    only this batch.  A failed send fails the job.  No transaction spans the
+    table and the topic, so a retried job may append and publish again.
+    """
+    rows = batch.select("client_id", "email", "name")
+    append_table(rows, target)
+    publish(ops.contact_messages(rows), sink)
+    return spark.read.parquet(target).select("client_id", "email", "name")

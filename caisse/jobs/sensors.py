@@ -11,6 +11,7 @@ from caisse.operators import footfall, quality, sales, sensors, stock
 from caisse.session import table_path
 from caisse.sources.files import overwrite_partitions, overwrite_table
 from caisse.sources.tables import read_table
+from caisse.sources.versioned import publish_version, read_current
 
 
 def accepted_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,3 +130,22 @@ def silent_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sensors and cameras that never report or fall silent for more than a day."""
     return quality.silent_devices(accepted_events(spark, base_dir), read_table(spark, base_dir, "capteur"),
                                   read_table(spark, base_dir, "camera"))
+
+
+def merge_stock_table(spark: SparkSession, root: str, batch_events: DataFrame) -> DataFrame:
+    """Upsert a batch of stock events into the current-stock table under ``root``.
+
+    New keys are inserted, present keys replaced only by a newer reading;
+    the merged table is published as a new version (readers switch at once)
+    and returned.  Merging the same batch again gives the same table.
+    """
+    incoming = sensors.stock_events(batch_events)
+    current = read_current(spark, root, "levels")
+    merged = stock.newest_readings(incoming) if current is None else stock.merge_levels(current, incoming)
+    version = publish_version(spark, root, {"levels": merged})
+    return spark.read.parquet(f"{root}/{version}/levels").select(*stock.LEVEL_COLUMNS)
+
+
+def seed_stock_table(spark: SparkSession, root: str, events: DataFrame) -> None:
+    """Publish the current-stock table computed from ``events`` (its first version)."""
+    publish_version(spark, root, {"levels": stock.newest_readings(sensors.stock_events(events))})
