@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caisse.jobs.purchases import landed_purchases
-from caisse.operators import sales
+from caisse.operators import affinity, sales
 from caisse.sources.tables import read_table
 
 
@@ -77,3 +77,18 @@ def approx_basket_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty message keys carrying the most landed purchase records."""
     return sales.hot_key_report(read_table(spark, base_dir, "achat"))
+
+
+def product_pair_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought together: pair counts, confidence and lift."""
+    return affinity.product_pair_affinity(landed_purchases(spark, base_dir))
+
+
+def frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product sets of any size held by at least 0.02% of purchases."""
+    return affinity.frequent_itemsets(landed_purchases(spark, base_dir))
+
+
+def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """'Buyers of these products also buy that one' rules with confidence and lift."""
+    return affinity.association_rules(landed_purchases(spark, base_dir))

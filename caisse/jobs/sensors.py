@@ -149,3 +149,8 @@ def merge_stock_table(spark: SparkSession, root: str, batch_events: DataFrame) -
 def seed_stock_table(spark: SparkSession, root: str, events: DataFrame) -> None:
     """Publish the current-stock table computed from ``events`` (its first version)."""
     publish_version(spark, root, {"levels": stock.newest_readings(sensors.stock_events(events))})
+
+
+def low_stock_alerts(spark: SparkSession, base_dir: str, threshold: int = 10) -> DataFrame:
+    """Each time a store's stock of a product falls to ``threshold`` or below."""
+    return stock.low_stock_alerts(sensors.stock_events(accepted_events(spark, base_dir)), threshold)
