@@ -61,8 +61,11 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 def parsed(records: DataFrame) -> DataFrame:
     """Records with the parsed value ``_v`` and the first failed check ``reason`` (NULL when accepted)."""
-    with_value = records.withColumn("_v", F.when(F.ltrim("valeur").startswith("{"),
-                                                 F.try_parse_json("valeur")))
+    # The parsed value is kept as a column next to a non-deterministic one (the
+    # task's partition id): filters on the checks cannot be pushed below it, so
+    # each record's JSON is parsed once instead of once per check.
+    with_value = records.select("*", F.when(F.ltrim("valeur").startswith("{"), F.try_parse_json("valeur")).alias("_v"),
+                                F.spark_partition_id().alias("_task"))
     v = F.col("_v")
     text_time = F.try_variant_get(v, "$.timestamp", "string")
     reason = F.when(v.isNull(), F.lit("malformed"))
@@ -89,6 +92,15 @@ def parsed(records: DataFrame) -> DataFrame:
     return with_value.withColumn("reason", F.when(~known, F.lit("malformed")).otherwise(reason))
 
 
+def _accepted(checked: DataFrame) -> DataFrame:
+    # "_task" is referenced so the barrier column (see parsed) is not pruned away
+    return checked.where(F.col("reason").isNull() & (F.col("_task") >= 0))
+
+
+def _rejected(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull() & (F.col("_task") >= 0))
+
+
 def _typed(accepted: DataFrame) -> DataFrame:
     v = F.col("_v")
     is_stock = F.col("topic") == F.lit(STOCK_TOPIC)
@@ -111,20 +123,18 @@ def _typed(accepted: DataFrame) -> DataFrame:
 
 def sensor_events(messages: DataFrame) -> DataFrame:
     """Accepted records as typed events, one row per broker record."""
-    checked = parsed(distinct_records(messages))
-    return _typed(checked.where(F.col("reason").isNull()))
+    return _typed(_accepted(parsed(distinct_records(messages))))
 
 
 def sensor_quarantine(messages: DataFrame) -> DataFrame:
     """Records that cannot be accepted, with the first failed check; ``valeur`` unchanged."""
-    checked = parsed(distinct_records(messages))
-    return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return _rejected(parsed(distinct_records(messages))).select(*QUARANTINE_COLUMNS)
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed events, quarantine) from the output of :func:`parsed`."""
-    events = _typed(checked.where(F.col("reason").isNull()))
-    quarantine = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    events = _typed(_accepted(checked))
+    quarantine = _rejected(checked).select(*QUARANTINE_COLUMNS)
     return events, quarantine
 
 
