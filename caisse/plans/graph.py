@@ -1,12 +1,11 @@
-"""Connected components of records linked through shared keys.
-
-Records are linked when they share a group key (an e-mail, a name and birth
-date, ...).  Instead of listing every pair inside a group, which is quadratic
-in the group size, each record is linked to its groups and labels flow
-through the groups: a group takes the smallest label of its members, a
-record the smallest label of its groups.  Labels only decrease, so the loop
-ends; each round is checkpointed to the shared checkpoint folder to keep the
-lineage short and survive lost executors.
+"""Connected components of large graphs.
+
+Edges are rewired in alternating steps.  In one, every node hands its larger
+neighbours to its smallest neighbour; in the other, its smaller ones.  Paths
+shorten with every step, so the number of steps grows with the logarithm of the
+longest chain of links, not with its length.  Each step is checkpointed to the
+shared checkpoint folder, which keeps the lineage short and survives lost
+executors.
 """
 
 from __future__ import annotations
@@ -17,25 +16,53 @@ from pyspark.sql import functions as F
 from caisse.session import work_dir
 
 
+def _rewired(edges: DataFrame, larger: bool) -> DataFrame:
+    """Point the larger (or the other) neighbours of every node ``u`` at its smallest neighbour."""
+    around = (edges.union(edges.select("v", "u")) if larger
+              else edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
+    least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    pointed = around.join(least, "u")
+    if larger:
+        moved = pointed.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        moved = pointed.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.toDF("u", "v"))
+    return moved.where(F.col("u") != F.col("v")).distinct()
+
+
+def components_of_pairs(pairs: DataFrame, left: str, right: str, node: str = "node",
+                        label: str = "component") -> DataFrame:
+    """``(node, label)`` for every node that ``pairs`` links to another one.
+
+    The label is the smallest node of the component.  Nodes must be orderable;
+    pairs with a null or with two equal nodes are ignored.
+    """
+    work_dir(pairs.sparkSession)
+    edges = (pairs.select(F.col(left).alias("u"), F.col(right).alias("v"))
+             .where(F.col("u") != F.col("v")).distinct().checkpoint())
+    seen = None
+    while True:
+        edges = _rewired(_rewired(edges, larger=True), larger=False).checkpoint()
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == seen:
+            break
+        seen = state
+    return edges.select(F.col("u").alias(node), F.col("v").alias(label)).union(
+        edges.select("v", "v").distinct())
+
+
 def connected_components(memberships: DataFrame, node: str, group: str,
                          label: str = "component") -> DataFrame:
     """``(node, label)`` for every node of ``memberships``; the label is the smallest node id
     of its connected component.  ``memberships`` holds ``(node, group)`` pairs; node ids
     must be orderable and non-null.
+
+    Nodes are linked when they share a group.  Each is linked to the smallest
+    member only, so a group of n nodes costs n links.
     """
     work_dir(memberships.sparkSession)
-    links = memberships.select(node, group).dropDuplicates().checkpoint()
-    labels = links.select(node).distinct().withColumn(label, F.col(node)).checkpoint()
-    while True:
-        group_min = (links.join(labels, node).groupBy(group)
-                     .agg(F.min(label).alias("_group_label")))
-        offered = (links.join(group_min, group).groupBy(node)
-                   .agg(F.min("_group_label").alias("_offered")))
-        step = (labels.join(offered, node, "left")
-                .select(node, F.col(label).alias("_previous"),
-                        F.least(F.col(label), F.coalesce("_offered", F.col(label))).alias(label))
-                .checkpoint())
-        changed = step.where(F.col(label) < F.col("_previous")).limit(1).count()
-        labels = step.drop("_previous")
-        if changed == 0:
-            return labels
+    links = memberships.select(node, group).distinct().checkpoint()
+    first = links.groupBy(group).agg(F.min(node).alias("_first"))
+    found = components_of_pairs(links.join(first, group), node, "_first", "_node", "_label")
+    every = links.select(node).distinct()
+    return (every.join(found, F.col(node) == F.col("_node"), "left")
+            .select(node, F.coalesce("_label", node).alias(label)))
