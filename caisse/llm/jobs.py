@@ -15,6 +15,7 @@ from caisse.llm.line_dedup import drop_repeated_lines
 from caisse.llm.near_duplicates import near_duplicates
 from caisse.llm.packing import pack_documents
 from caisse.llm.personal_data import personal_data_counts
+from caisse.llm.repeated_passages import drop_repeated_passages
 from caisse.llm.token_files import token_index, write_token_files
 from caisse.llm.tokens import tokenizer_file
 from caisse.session import fresh_path
@@ -65,3 +66,8 @@ def byte_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     weights = byte_cnn.fit_on_sample(docs, read_table(spark, base_dir, "labels"))
     return byte_cnn.quality_scores(docs, weights)
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that stand earlier in the corpus."""
+    return drop_repeated_passages(read_table(spark, base_dir, "documents")).drop("kept")

@@ -151,7 +151,7 @@ def cut_and_count(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
         encode = encoder(tokenizer).encode
         end = np.array([end_id], "<u4")
         for batch in batches:
-            for block in blocks(batch.column(1), 4 << 20):
+            for block in blocks(batch.column(1), 2 << 20):
                 ids, counts = encode(block)
                 ends = np.cumsum(counts)
                 source, number, start, length, crc = [], [], [], [], []

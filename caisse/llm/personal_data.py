@@ -92,7 +92,7 @@ def _matches(text: Column, digits: Column, kind: Kind) -> Column:
     return F.when(possible if kind.name == "email" else digits & possible, every).otherwise(nothing)
 
 
-def _ends(matches: Column) -> Column:
+def match_ends(matches: Column) -> Column:
     """Where each match ends: a running sum, taken over runs of ``RUN`` matches to stay linear."""
     size = lambda m: F.length(m["gap"]) + F.coalesce(F.length(m["value"]), F.lit(0))
     last_run = F.floor((F.greatest(F.size(matches), F.lit(1)) - 1) / RUN).cast("int")
@@ -138,7 +138,7 @@ def find_personal_data(docs: DataFrame, column: str = "personal_data") -> DataFr
                        text.rlike("[0-9]").alias("digits"))  # all kinds but e-mail have digits
     names = [k.name for k in KINDS]
     found = held.select("row", *[_matches(F.col("text"), F.col("digits"), k).alias(k.name) for k in KINDS])
-    placed = found.select("row", *names, *[_ends(F.col(n)).alias(f"{n}_ends") for n in names])
+    placed = found.select("row", *names, *[match_ends(F.col(n)).alias(f"{n}_ends") for n in names])
     spans = placed.select("row", F.array_sort(F.concat(*[
         _spans(F.col(k.name), F.col(f"{k.name}_ends"), i, k) for i, k in enumerate(KINDS)])).alias("spans"))
     return spans.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != column],

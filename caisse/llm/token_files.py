@@ -35,7 +35,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         shard, written = TaskContext.get().partitionId(), 0
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for block in blocks(batch.column(1), 4 << 20):
+            for block in blocks(batch.column(1), 2 << 20):
                 ids, counts = encode(block)
                 ids = np.insert(ids.astype(np.int32), np.cumsum(counts), end_id)
                 counts = counts + 1

@@ -18,7 +18,7 @@ import pyarrow as pa
 from caisse.llm.batches import Block
 
 #: Distinct pieces an encoder remembers before it starts afresh; bounds memory, not the result.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 _VISIBLE = np.ones(256, bool)
 _VISIBLE[:0x21] = False
