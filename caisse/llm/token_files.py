@@ -22,6 +22,8 @@ from caisse.llm.tokens import encoder
 
 #: Rows between two entries of the row index.
 INDEX_STRIDE = 1000
+#: Distinct pieces each worker remembers, about 200 MB; this job needs little other memory.
+REMEMBERED = 1_000_000
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
@@ -33,9 +35,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, REMEMBERED).encode
         for batch in batches:
-            for block in blocks(batch.column(1), 2 << 20):
+            for block in blocks(batch.column(1), 4 << 20):
                 ids, counts = encode(block)
                 ids = np.insert(ids.astype(np.int32), np.cumsum(counts), end_id)
                 counts = counts + 1

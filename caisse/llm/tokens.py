@@ -57,11 +57,12 @@ def piece_starts(block: Block) -> np.ndarray:
 class Encoder:
     """Token ids of whole texts; keeps the ids of the pieces it has seen."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered: int = REMEMBERED) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.remembered = remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -102,7 +103,7 @@ class Encoder:
             None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(block.data))])
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.slots) > REMEMBERED:
+        if len(self.slots) > self.remembered:
             self._forget()
         unseen = [p for p in distinct if p not in self.slots]
         if unseen:
@@ -119,8 +120,8 @@ class Encoder:
 _encoders: dict[str, Encoder] = {}
 
 
-def encoder(path: str) -> Encoder:
-    """The worker's encoder for a tokenizer file."""
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
+    """The worker's encoder for a tokenizer file; made at the first call."""
     if path not in _encoders:
-        _encoders[path] = Encoder(path)
+        _encoders[path] = Encoder(path, remembered)
     return _encoders[path]
