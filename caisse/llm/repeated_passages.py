@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caisse.llm.batches import Block, blocks, group_starts, mix, whole_groups
-from caisse.llm.sizes import broadcast_if_small
+from caisse.llm.sizes import MOST_ROWS, broadcast_if_small, stored
 
 MATCH = 100
 GRAM = 50
@@ -119,7 +119,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, lists = batch.column(0), batch.column(2)
         edges = lists.offsets.to_numpy()
-        place, reach, key = (c.to_numpy(zero_copy_only=False) for c in lists.values.flatten())
+        place, reach, key, alike = (c.to_numpy(zero_copy_only=False) for c in lists.values.flatten())
         for block in blocks(batch.column(1)):
             data = block.data.tobytes()
             a, b = edges[block.first], edges[block.last]
@@ -128,8 +128,8 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = at - reach[a:b] // 256, at + reach[a:b] % 256
             yield pa.record_batch([
                 pa.array(key[a:b]), ids.take(pa.array(block.first + rows)), pa.array(place[a:b]),
-                pa.array(at - low), pa.array([data[i:j] for i, j in zip(low.tolist(), high.tolist())], pa.binary())],
-                ["key", "doc_id", "place", "left", "content"])
+                pa.array(at - low), pa.array([data[i:j] for i, j in zip(low.tolist(), high.tolist())], pa.binary()),
+                pa.array(alike[a:b])], ["key", "doc_id", "place", "left", "content", "n"])
 
 
 def _window_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -179,16 +179,17 @@ def repeated_passages(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     tuples = docs.select("doc_id", "text").mapInArrow(
         _tuples, "key bigint, context bigint, doc_id bigint, place bigint, reach int")
     order = ["key", "context", "doc_id", "place"]
-    found = (tuples.repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInArrow(_neighbours, _FOUND).checkpoint())
+    found = stored(tuples.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND),
+                   "sorted-suffixes")
     open_ends = found.where(F.col("key").isNotNull())
     alike = open_ends.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    asked = (open_ends.join(alike, "key").groupBy("doc_id")
-             .agg(F.collect_list(F.struct(F.col("first").alias("place"), F.col("past").alias("reach"), "key"))
-                  .alias("suffixes")))
-    around = (docs.select("doc_id", "text").join(broadcast_if_small(asked, 200_000), "doc_id")
-              .mapInArrow(_contexts, "key bigint, doc_id bigint, place bigint, left bigint, content binary")
-              .join(alike, "key").select("key", "doc_id", "place", "left", "content", "n").checkpoint())
+    asked = stored(open_ends.join(alike, "key").select("doc_id", F.col("first").alias("place"),
+                                                       F.col("past").alias("reach"), "key", "n"), "open-suffixes")
+    by_doc = asked.groupBy("doc_id").agg(F.collect_list(F.struct("place", "reach", "key", "n")).alias("suffixes"))
+    if asked.count() <= MOST_ROWS:
+        by_doc = F.broadcast(by_doc)
+    around = stored(docs.select("doc_id", "text").join(by_doc, "doc_id").mapInArrow(
+        _contexts, "key bigint, doc_id bigint, place bigint, left bigint, content binary, n bigint"), "contexts")
     compared = (around.where(F.col("n") <= crowded).drop("n").repartition("key").sortWithinPartitions("key")
                 .mapInArrow(_agreements, "doc_id bigint, first bigint, past bigint"))
     strings = (around.where(F.col("n") > crowded).drop("n")
@@ -201,6 +202,27 @@ def repeated_passages(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     return found.where(F.col("key").isNull()).select("doc_id", "first", "past").union(compared).union(spread)
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the overlapping and touching passages of each document."""
+    for batch in batches:
+        lists = batch.column(1)
+        edges = lists.offsets.to_numpy()
+        row = np.repeat(np.arange(batch.num_rows), np.diff(edges))
+        first, past = (c.to_numpy()[edges[0]:edges[-1]] for c in lists.values.flatten())
+        order = np.lexsort((first, row))
+        row, first, past = row[order], first[order], past[order]
+        shift = row * (int(past.max(initial=0)) + 2)  # keeps the passages of different rows apart
+        reached = np.maximum.accumulate(past + shift)
+        new = np.append(True, first[1:] + shift[1:] > reached[:-1])[:len(row)]
+        starts = np.flatnonzero(new)
+        ends = np.append(starts[1:], len(row)) - 1
+        spans = pa.StructArray.from_arrays([pa.array(first[starts]), pa.array(reached[ends] - shift[ends])],
+                                           ["first", "past"])
+        counts = np.append(0, np.cumsum(np.bincount(row[starts], minlength=batch.num_rows)))
+        yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(counts, pa.int32()), spans)],
+                              ["doc_id", "passages"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the covered bytes of each text."""
     for batch in batches:
@@ -248,10 +270,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     copies = broadcast_if_small(signed.join(firsts.where(F.col("n") > 1), ["h1", "h2", "size"])
                                 .where(F.col("doc_id") != F.col("first_id")).select("doc_id"))
     found = (repeated_passages(texts.join(copies, "doc_id", "left_anti")).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("first", "past")).alias("passages"), F.lit(False).alias("copy")))
+             .agg(F.collect_list(F.struct("first", "past")).alias("passages"))
+             .mapInArrow(_merged, "doc_id bigint, passages array<struct<first:bigint,past:bigint>>")
+             .withColumn("copy", F.lit(False)))
     nothing = F.lit(None).cast("array<struct<first:bigint,past:bigint>>")
     marked = found.union(copies.select("doc_id", nothing.alias("passages"), F.lit(True).alias("copy")))
-    return (texts.join(marked, "doc_id", "left")
+    return (texts.join(broadcast_if_small(marked, MOST_ROWS // 2), "doc_id", "left")
             .select("doc_id", "text", "passages", F.coalesce("copy", F.lit(False)).alias("copy"))
             .mapInArrow(_cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, "
                               "kept_sha256 string, kept binary"))
