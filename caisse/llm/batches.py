@@ -14,8 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 20
+#: Whole texts are long, so tasks get them in smaller batches than Spark's default of 10,000 rows.
+BATCH_ROWS = 2_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -38,6 +41,14 @@ def _power_table(kind: str, n: int) -> np.ndarray:
     return table[:n]
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after making sure that its session hands at most ``BATCH_ROWS`` rows at a time to Python."""
+    conf, key = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= BATCH_ROWS:
+        conf.set(key, str(BATCH_ROWS))
+    return docs
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     values = values ^ (values >> np.uint64(32))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caisse.llm.batches import Block, blocks
+from caisse.llm.batches import Block, blocks, in_small_batches
 from caisse.llm.labelled import held_out, labelled_sample
 
 TAPS = 6
@@ -157,16 +157,17 @@ def score_quality(docs: DataFrame, weights: Weights, column: str = "quality_scor
     All columns of ``docs`` stay as they are; one named ``column`` is replaced.
     """
     kept = [c for c in docs.columns if c != column]
+    at = kept.index("text")
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # about 100 KB
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [score_block(shared.value, b) for b in blocks(batch.column(batch.num_columns - 1))]
-            yield pa.record_batch([*batch.columns[:-1], pa.array(np.concatenate(scores or [[]]), pa.float64())],
-                                  [*batch.schema.names[:-1], column])
+            scores = [score_block(shared.value, b) for b in blocks(batch.column(at))]
+            yield pa.record_batch([*batch.columns, pa.array(np.concatenate(scores or [[]]), pa.float64())],
+                                  [*batch.schema.names, column])
 
     schema = docs.select(*kept).schema.add(column, "double")
-    return docs.select(*kept, F.col("text").alias("_scored_text")).mapInArrow(scored, schema)
+    return in_small_batches(docs).select(*kept).mapInArrow(scored, schema)
 
 
 def quality_scores(docs: DataFrame, weights: Weights) -> DataFrame:

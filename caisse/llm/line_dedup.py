@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caisse.llm.batches import Block, blocks, group_starts, mix, whole_groups
+from caisse.llm.batches import Block, blocks, group_starts, in_small_batches, mix, whole_groups
 from caisse.llm.sizes import broadcast_if_small
 from caisse.session import fresh_path
 
@@ -289,7 +289,7 @@ def drop_repeated_lines(docs: DataFrame, leave_share: float = 1.0) -> DataFrame:
     """
     spark = docs.sparkSession
     path = fresh_path(spark, "lines")
-    known = docs.where(F.col("doc_id").isNotNull())
+    known = in_small_batches(docs).where(F.col("doc_id").isNotNull())
     known.select("doc_id", "text").mapInArrow(_occurrences, "doc_id bigint, line bigint").write.parquet(path)
     lines = spark.read.parquet(path)
     owners = lines.groupBy("line").agg(F.min("doc_id").alias("owner"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caisse.llm.batches import blocks, group_starts, mix, whole_groups, windows
+from caisse.llm.batches import blocks, group_starts, in_small_batches, mix, whole_groups, windows
 from caisse.llm.sizes import broadcast_if_small
 from caisse.plans.graph import components_of_pairs
 from caisse.session import fresh_path
@@ -133,7 +133,7 @@ def sign_texts(docs: DataFrame) -> DataFrame:
                     pa.Array.from_buffers(pa.binary(), block.rows, [None, pa.py_buffer(edges), pa.py_buffer(data)])],
                     ["doc_id", "high", "low", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(
         signed, "doc_id bigint, high bigint, low bigint, signature binary")
 
 

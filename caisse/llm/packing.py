@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caisse.llm.batches import blocks
+from caisse.llm.batches import blocks, in_small_batches
 from caisse.llm.tokens import encoder
 from caisse.session import fresh_path
 
@@ -179,7 +179,7 @@ def cut_and_count(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
                     pa.array(place)], ["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(
         pieces, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, part int, place bigint")
 
 

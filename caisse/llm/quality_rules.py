@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caisse.llm.batches import Block, blocks, group_starts, mix, windows
+from caisse.llm.batches import Block, blocks, group_starts, in_small_batches, mix, windows
 from caisse.llm.boosted_trees import Trees, fit_trees
 from caisse.llm.labelled import labelled_sample
 
@@ -131,6 +131,6 @@ def judge_quality(docs: DataFrame, trees: Trees) -> DataFrame:
     schema = f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in COUNTS) + ", score double"
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words")
                                                > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (docs.select("doc_id", "text").mapInArrow(judged, schema)
+    return (in_small_batches(docs).select("doc_id", "text").mapInArrow(judged, schema)
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD)))

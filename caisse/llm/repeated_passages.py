@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caisse.llm.batches import Block, blocks, group_starts, mix, whole_groups
+from caisse.llm.batches import Block, blocks, group_starts, in_small_batches, mix, whole_groups
 from caisse.llm.sizes import MOST_ROWS, broadcast_if_small, stored
 
 MATCH = 100
@@ -262,7 +262,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     may begin or end inside a character.  A null text counts as empty.  ``doc_id`` is a
     unique integer; rows without one are left out.
     """
-    texts = (docs.where(F.col("doc_id").isNotNull())
+    texts = (in_small_batches(docs).where(F.col("doc_id").isNotNull())
              .select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     # Whole copies are repeats from end to end; only the first of them is searched.
     signed = texts.select("doc_id", *_same_text(F.col("text"))).where(F.col("size") >= MATCH)

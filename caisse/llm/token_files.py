@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caisse.llm.batches import blocks
+from caisse.llm.batches import blocks, in_small_batches
 from caisse.llm.tokens import encoder
 
 #: Rows between two entries of the row index.
@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 written += int(ends[-1])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(encoded, f"doc_id {kind}, shard int, shard_start bigint, ids array<int>")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", INDEX_STRIDE)
      .option("compression", "zstd").orc(path))
