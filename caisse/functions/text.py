@@ -29,8 +29,3 @@ def nfc(text: pd.Series) -> pd.Series:
 def name_key(text: Column) -> Column:
     """Name compared across records: NFC, edge white space removed, lower-cased."""
     return F.lower(strip_space(nfc(text)))
-
-
-def capitalize_first(text: Column) -> Column:
-    """First character upper-cased, the rest lower-cased (one word or a phrase)."""
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substring(text, 2, 1 << 30)))

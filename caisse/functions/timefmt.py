@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +46,9 @@ def hours_between(later: Column, earlier: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two timestamps in seconds, with fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
+
+
+def utc_micros(moment: dt.datetime) -> int:
+    """Microseconds since 1970; a time without a zone is UTC, whatever the machine's own zone."""
+    aware = moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+    return round(aware.timestamp() * 1_000_000)

@@ -26,7 +26,3 @@ def sample_distinct(spark: SparkSession, base_dir: str, seed: int = 42) -> DataF
     clients = read_table(spark, base_dir, "client").select("client_id")
     stock = read_table(spark, base_dir, "produit").where("stock > 0").select("produit_id")
     return sampling.sample_distinct(clients, "client_id", stock, "produit_id", seed)
-
-
-def in_stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.in_stock_catalog(read_table(spark, base_dir, "produit"))

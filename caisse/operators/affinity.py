@@ -42,7 +42,7 @@ def product_pair_affinity(purchases: DataFrame, min_count: int = 10) -> DataFram
         (F.col("n_ab") / n).alias("support"),
         (F.col("n_ab") / F.col("n_a")).alias("confidence_ab"),
         (F.col("n_ab") / F.col("n_b")).alias("confidence_ba"),
-        (F.col("n_ab") * n / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+        (F.col("n_ab").cast("double") * n / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
 
 
 def _model(purchases: DataFrame, min_support: float, min_confidence: float):

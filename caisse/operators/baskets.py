@@ -55,25 +55,3 @@ def priced_baskets(part: DataFrame, lineitem: DataFrame, orders: DataFrame) -> D
     return (baskets.join(headers, "basket_id", "inner")
             .select("basket_id", "client_id", F.col("n_lines").cast("bigint").alias("n_lines"),
                     to_cents(F.col("total")).alias("total_cents")))
-
-
-def nest_lines(lines: DataFrame, by: str | list[str], order: str = "produit_id") -> DataFrame:
-    """Collect ``{produit_id, quantite, prix_unitaire}`` lines into ``details``, ordered by ``order``.
-
-    The sort key is dropped after sorting; the line amount is not kept.
-    """
-    keys = [by] if isinstance(by, str) else list(by)
-    packed = F.struct(F.col(order).alias("_k"), F.col("produit_id"), F.col("quantite"),
-                      F.col("prix_unitaire"))
-    return (lines.groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(packed)).alias("_lines"))
-            .select(*keys, F.transform("_lines", lambda x: F.struct(
-                x["produit_id"].alias("produit_id"), x["quantite"].alias("quantite"),
-                x["prix_unitaire"].alias("prix_unitaire"))).alias("details")))
-
-
-def details_total(details: Column) -> Column:
-    """Exact sum of ``prix_unitaire * quantite`` over a ``details`` array, as DECIMAL(18,2)."""
-    return F.aggregate(details, F.lit(0).cast("decimal(18,2)"),
-                       lambda acc, x: (acc + line_amount(x["prix_unitaire"], x["quantite"]))
-                       .cast("decimal(18,2)"))

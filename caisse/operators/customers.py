@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caisse.functions.timefmt import utc_micros
 from caisse.functions.baskets import sold_revenue
 from caisse.functions.text import email_norm, name_key
 from caisse.functions.timefmt import hours_between
@@ -45,7 +46,7 @@ def customer_rfm_segments(purchases: DataFrame, as_of: dt.datetime = DEFAULT_AS_
     """
     summary = customer_spend_summary(purchases).select(
         "client_id", "n_purchases", "spend",
-        F.floor((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("last_at"))
+        F.floor((F.lit(utc_micros(as_of)) - F.unix_micros("last_at"))
                 / F.lit(86400e6)).cast("int").alias("recency_days"))
     # one row per buyer, reused by the three rankings: computed once
     summary = summary.withColumn("_neg_recency", -F.col("recency_days")).persist(StorageLevel.MEMORY_AND_DISK)

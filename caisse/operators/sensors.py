@@ -64,7 +64,8 @@ def parsed(records: DataFrame) -> DataFrame:
     # The parsed value is kept as a column next to a non-deterministic one (the
     # task's partition id): filters on the checks cannot be pushed below it, so
     # each record's JSON is parsed once instead of once per check.
-    with_value = records.select("*", F.when(F.ltrim("valeur").startswith("{"), F.try_parse_json("valeur")).alias("_v"),
+    with_value = records.select("*", F.when(F.col("valeur").rlike(r"^[ \t\r\n]*\{"),
+                                            F.try_parse_json("valeur")).alias("_v"),
                                 F.spark_partition_id().alias("_task"))
     v = F.col("_v")
     text_time = F.try_variant_get(v, "$.timestamp", "string")

@@ -3,9 +3,8 @@
 Edges are rewired in alternating steps.  In one, every node hands its larger
 neighbours to its smallest neighbour; in the other, its smaller ones.  Paths
 shorten with every step, so the number of steps grows with the logarithm of the
-longest chain of links, not with its length.  Each step is checkpointed to the
-shared checkpoint folder, which keeps the lineage short and survives lost
-executors.
+longest chain of links, not with its length.  Each step is written to the shared
+work folder, which keeps the lineage short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caisse.session import work_dir
+from caisse.session import fresh_path, work_dir
 
 
 def _rewired(edges: DataFrame, larger: bool) -> DataFrame:
@@ -29,6 +28,12 @@ def _rewired(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where(F.col("u") != F.col("v")).distinct()
 
 
+def _written(edges: DataFrame) -> DataFrame:
+    path = fresh_path(edges.sparkSession, "edges")
+    edges.write.parquet(path)
+    return edges.sparkSession.read.parquet(path)
+
+
 def components_of_pairs(pairs: DataFrame, left: str, right: str, node: str = "node",
                         label: str = "component") -> DataFrame:
     """``(node, label)`` for every node that ``pairs`` links to another one.
@@ -36,12 +41,11 @@ def components_of_pairs(pairs: DataFrame, left: str, right: str, node: str = "no
     The label is the smallest node of the component.  Nodes must be orderable;
     pairs with a null or with two equal nodes are ignored.
     """
-    work_dir(pairs.sparkSession)
-    edges = (pairs.select(F.col(left).alias("u"), F.col(right).alias("v"))
-             .where(F.col("u") != F.col("v")).distinct().checkpoint())
+    edges = _written(pairs.select(F.col(left).alias("u"), F.col(right).alias("v"))
+                     .where(F.col("u") != F.col("v")).distinct())
     seen = None
     while True:
-        edges = _rewired(_rewired(edges, larger=True), larger=False).checkpoint()
+        edges = _written(_rewired(_rewired(edges, larger=True), larger=False))
         state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == seen:
             break

@@ -9,7 +9,6 @@ cluster; only a local session without one gets a private folder of its own.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -120,7 +119,3 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def local_default_master() -> str:
-    return os.environ.get("CAISSE_MASTER", "local[*]")

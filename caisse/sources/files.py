@@ -18,9 +18,9 @@ def append_table(df: DataFrame, path: str) -> None:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions are untouched.
 
-    Rows are clustered on the partition columns first so each task writes few
-    files per partition instead of one file per (task, partition) pair.
+    Rows are gathered by the partition columns first, so a partition gets few
+    files.  Spark splits a large one over several tasks.
     """
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))

@@ -23,13 +23,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_location(base_dir, name))
-
-
-def table_from_rows(spark: SparkSession, rows, schema) -> DataFrame:
-    """Typed, nullable table from tuples (small literal batches only)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def preview(df: DataFrame, n: int = 20) -> None:
-    """Print the first ``n`` rows."""
-    df.show(n, truncate=False)

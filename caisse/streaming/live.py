@@ -11,16 +11,14 @@ from caisse.operators import sendlog
 from caisse.operators import sensors as sensor_ops
 
 
-def throughput_stream(envois: DataFrame, duplicate_window: str = "1 day") -> DataFrame:
+def throughput_stream(envois: DataFrame) -> DataFrame:
     """Running per-run, per-topic send counts on a stream of send-log rows.
 
-    A repeated log line is an identical row, so it carries the same send time:
-    repeats within ``duplicate_window`` are removed from bounded state, and a
-    later repeat is behind the watermark and dropped as late.  Aggregation
-    state is one row per run and topic.
+    A repeated log line is an identical row and counts once.  Lines can arrive in
+    any order and at any delay, so no watermark is set: the state keeps every
+    distinct line, and no send is lost.
     """
-    sends = (envois.withWatermark("envoye_le", duplicate_window)
-             .dropDuplicatesWithinWatermark(list(envois.columns)))
+    sends = envois.dropDuplicates()
     watched = sends.observe("sends", F.count(F.lit(1)).alias("n_sent"),
                             F.count(F.when(F.col("statut") == "ok", 1)).alias("n_ok"))
     agg = (watched.groupBy("instance_id", "topic")
