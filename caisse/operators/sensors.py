@@ -133,9 +133,9 @@ def sensor_quarantine(messages: DataFrame) -> DataFrame:
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed events, quarantine) from the output of :func:`parsed`."""
+    """(typed events, quarantine with broker time) from the output of :func:`parsed`."""
     events = _typed(_accepted(checked))
-    quarantine = _rejected(checked).select(*QUARANTINE_COLUMNS)
+    quarantine = _rejected(checked).select(*QUARANTINE_COLUMNS, "horodatage")
     return events, quarantine
 
 

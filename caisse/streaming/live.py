@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caisse.operators import footfall as footfall_ops
 from caisse.operators import sendlog
 from caisse.operators import sensors as sensor_ops
+from caisse.schemas import MESSAGES_CAPTEURS
 
 
 def throughput_stream(envois: DataFrame) -> DataFrame:
@@ -45,7 +48,8 @@ def footfall_hourly_stream(messages: DataFrame, camera: DataFrame, lateness: str
 
     Records are parsed as in batch; a replayed record (same coordinates and
     event time) is removed with state bounded by the watermark; events more
-    than ``lateness`` behind the newest event time are dropped.
+    than ``lateness`` behind the newest event time are dropped.  A finite input
+    ends with :func:`end_of_footfall`, which makes the windows still open final.
     """
     parsed = sensor_ops.parsed(messages)
     events = sensor_ops.footfall_events(sensor_ops.split_checked(parsed)[0])
@@ -58,6 +62,20 @@ def footfall_hourly_stream(messages: DataFrame, camera: DataFrame, lateness: str
                     "visitors", "n_events"))
 
 
+def end_of_footfall(spark: SparkSession) -> DataFrame:
+    """One record to append after the last of a finite input.
+
+    Its time lies after every real event, so every open window closes.  It names
+    no known camera, so it counts nowhere.
+    """
+    value = json.dumps({"type": "frequentation", "camera_id": -1, "nombre_clients": 0,
+                        "timestamp": "9999-01-01T00:00:00"})
+    row = spark.range(1).select(
+        F.lit(sensor_ops.FOOTFALL_TOPIC).alias("topic"), F.lit(-1).alias("kafka_partition"),
+        F.lit(-1).alias("kafka_offset"), F.lit("9999-01-01 00:00:00").alias("horodatage"), F.lit(value).alias("valeur"))
+    return row.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGES_CAPTEURS.fields])
+
+
 def start_footfall_hourly(messages: DataFrame, camera: DataFrame, path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Append finished hourly windows to the Parquet table at ``path``."""

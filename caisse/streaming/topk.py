@@ -5,8 +5,11 @@ units seen.  Each micro-batch's units per product are added to the summary;
 if more than ``k`` counters remain, the ``(k+1)``-th largest count is
 subtracted from all and non-positive counters are dropped.  Every estimate
 is at most ``U / (k + 1)`` below the true units (``U`` = all units), never
-above.  The summary of each epoch is written to its own folder, so a
-re-executed epoch rewrites it and a restart does not double counts.
+above.  Only the two newest summaries are kept: the one an epoch starts from
+and the one it writes, so an epoch that runs again does not double counts.
+
+A purchase that comes again in a later micro-batch counts once: the ids already
+counted are kept in a table by purchase day, and a batch reads only its own days.
 """
 
 from __future__ import annotations
@@ -17,38 +20,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caisse.operators import purchases as purchase_ops
 from caisse.session import path_exists
+from caisse.streaming.epochs import DAY, days_of, earlier_rows, write_epoch
+
+SUMMARY = "produit_id bigint, units bigint, epoch bigint"
 
 
-def _latest_state(spark: SparkSession, root: str, before: int) -> tuple[DataFrame | None, int]:
-    if not path_exists(spark, root):
-        return None, 0
-    states = spark.read.parquet(root).where(F.col("_epoch") < before)
-    last = states.agg(F.max("_epoch")).first()[0]
-    if last is None:
-        return None, 0
-    state = states.where(F.col("_epoch") == last)
-    total = state.where(F.col("produit_id").isNull()).agg(F.max("units")).first()[0] or 0
-    return state.where(F.col("produit_id").isNotNull()).select("produit_id", "units"), int(total)
+def _latest_summary(spark: SparkSession, root: str, before: int) -> tuple[DataFrame, int]:
+    """Counters and total units of the newest summary written before epoch ``before``."""
+    if not path_exists(spark, f"{root}/summaries"):
+        return spark.createDataFrame([], "produit_id bigint, units bigint"), 0
+    summaries = spark.read.schema(SUMMARY).parquet(f"{root}/summaries").where(F.col("epoch") < before)
+    newest = summaries.where(F.col("epoch") == summaries.select(F.max("epoch")).scalar())
+    total = newest.where(F.col("produit_id").isNull()).agg(F.max("units")).first()[0] or 0
+    return newest.where(F.col("produit_id").isNotNull()).select("produit_id", "units"), total
 
 
 def summary_writer(root: str, k: int = 399):
-    """``foreachBatch`` function updating the Misra-Gries summary under ``root``."""
+    """``foreachBatch`` function updating the summary and the counted ids under ``root``."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        lines = purchase_ops.sold_lines(purchase_ops.clean_purchases(batch))
-        counts = lines.groupBy("produit_id").agg(F.sum(F.col("quantite").cast("bigint")).alias("units"))
-        state, total = _latest_state(spark, root, epoch_id)
-        added = lines.agg(F.sum(F.col("quantite").cast("bigint"))).first()[0] or 0
-        merged = counts if state is None else state.unionByName(counts)
-        merged = merged.groupBy("produit_id").agg(F.sum("units").alias("units"))
-        cut = merged.orderBy(F.desc("units")).limit(k + 1).agg(F.count(F.lit(1)), F.min("units")).first()
-        if cut[0] > k:
-            merged = (merged.withColumn("units", F.col("units") - F.lit(cut[1]))
-                      .where(F.col("units") > 0))
-        totals = spark.createDataFrame([(None, total + added)], "produit_id bigint, units bigint")
-        (merged.unionByName(totals).withColumn("_epoch", F.lit(epoch_id)).coalesce(1).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(root))
+        clean = purchase_ops.clean_purchases(batch).withColumn(DAY, F.to_date("achat_le")).persist()
+        counted = earlier_rows(spark, f"{root}/counted", "purchase_id string", days_of(clean), epoch_id)
+        new = clean.join(counted.select("purchase_id"), "purchase_id", "left_anti")
+        units = (purchase_ops.sold_lines(new).groupBy("produit_id")
+                 .agg(F.sum(F.col("quantite").cast("bigint")).alias("units"))).persist()
+        try:
+            write_epoch(new.select("purchase_id", DAY), f"{root}/counted", epoch_id)
+            counters, total = _latest_summary(spark, root, epoch_id)
+            total += units.agg(F.sum("units")).first()[0] or 0
+            # at most k + 1 rows reach the driver
+            top = (counters.unionByName(units).groupBy("produit_id").agg(F.sum("units").alias("units"))
+                   .orderBy(F.desc("units")).limit(k + 1).collect())
+            cut = top[k].units if len(top) > k else 0
+            summary = [(r.produit_id, r.units - cut, epoch_id) for r in top if r.units > cut]
+            (spark.createDataFrame([*summary, (None, total, epoch_id)], SUMMARY)
+             .withColumn("slot", F.lit(epoch_id % 2)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(f"{root}/summaries"))
+        finally:
+            units.unpersist()
+            clean.unpersist()
 
     return process
 
@@ -61,8 +72,5 @@ def start_top_products(achat: DataFrame, root: str, checkpoint: str, available_n
 
 def heavy_products(spark: SparkSession, root: str, share: float = 0.006) -> DataFrame:
     """Products whose estimated units reach ``share`` of all units, from the newest summary."""
-    state, total = _latest_state(spark, root, 1 << 62)
-    if state is None:
-        return spark.createDataFrame([], "produit_id bigint, units_est bigint")
-    return state.where(F.col("units") >= F.lit(share * total)).select(
-        "produit_id", F.col("units").cast("bigint").alias("units_est"))
+    counters, total = _latest_summary(spark, root, 1 << 62)
+    return counters.where(F.col("units") >= F.lit(share * total)).select("produit_id", F.col("units").alias("units_est"))
