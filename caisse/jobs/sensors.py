@@ -97,21 +97,21 @@ def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFram
     def t(name: str) -> DataFrame:
         return read_table(spark, base_dir, name)
 
-    achat, camera = t("achat"), t("camera")
-    events = accepted_events(spark, base_dir)
-    stock_ev, foot_ev = sensors.stock_events(events), sensors.footfall_events(events)
-    lines = achat.select(F.explode("details").alias("l")).select(F.col("l.produit_id").alias("produit_id"))
-    return quality.referential_integrity([
-        ("achat.client_id", achat, "client_id", t("client"), "client_id"),
-        ("achat.magasin_id", achat, "magasin_id", t("magasin"), "magasin_id"),
-        ("achat.details.produit_id", lines, "produit_id", t("produit"), "produit_id"),
-        ("contacts.client_id", t("contacts"), "client_id", t("client"), "client_id"),
-        ("camera.magasin_id", camera, "magasin_id", t("magasin"), "magasin_id"),
-        ("stock.capteur_id", stock_ev, "capteur_id", t("capteur"), "capteur_id"),
-        ("stock.produit_id", stock_ev, "produit_id", t("produit"), "produit_id"),
-        ("stock.magasin_id", stock_ev, "magasin_id", t("magasin"), "magasin_id"),
-        ("footfall.camera_id", foot_ev, "camera_id", camera, "camera_id"),
-    ])
+    camera = t("camera")
+    counted = [
+        quality.references(t("achat"), {"achat.client_id": "client_id", "achat.magasin_id": "magasin_id"},
+                           ("achat.details.produit_id", "details.produit_id")),
+        quality.references(t("contacts"), {"contacts.client_id": "client_id"}),
+        quality.references(camera, {"camera.magasin_id": "magasin_id"}),
+        quality.event_references(accepted_events(spark, base_dir)),
+    ]
+    targets = {
+        "achat.client_id": "client", "achat.magasin_id": "magasin", "achat.details.produit_id": "produit",
+        "contacts.client_id": "client", "camera.magasin_id": "magasin", "stock.capteur_id": "capteur",
+        "stock.produit_id": "produit", "stock.magasin_id": "magasin", "footfall.camera_id": "camera",
+    }
+    keys = {name: t(name).select(f"{name}_id") for name in ("client", "magasin", "produit", "capteur")}
+    return quality.referential_integrity(counted, targets, keys | {"camera": camera.select("camera_id")})
 
 
 def offset_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:

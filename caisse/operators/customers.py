@@ -12,6 +12,7 @@ from caisse.functions.timefmt import utc_micros
 from caisse.functions.baskets import sold_revenue
 from caisse.functions.text import email_norm, name_key
 from caisse.functions.timefmt import hours_between
+from caisse.plans.gaps import gap_summary
 from caisse.plans.graph import connected_components
 from caisse.plans.ranking import count_below
 
@@ -67,14 +68,15 @@ def customer_rfm_segments(purchases: DataFrame, as_of: dt.datetime = DEFAULT_AS_
 
 
 def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
-    """Hours between consecutive purchases of each customer with two or more purchases."""
-    ordered = Window.partitionBy("client_id").orderBy("achat_le")
-    gaps = (purchases.select("client_id", "achat_le")
-            .withColumn("gap_h", hours_between(F.col("achat_le"), F.lag("achat_le").over(ordered)))
-            .where(F.col("gap_h").isNotNull()))
-    return (gaps.groupBy("client_id")
-            .agg(F.count(F.lit(1)).alias("n_gaps"), F.avg("gap_h").alias("mean_gap_h"),
-                 F.min("gap_h").alias("min_gap_h"), F.max("gap_h").alias("max_gap_h")))
+    """Hours between consecutive purchases of each customer with two or more purchases.
+
+    All gaps of a customer add up to the time from the first to the last purchase.
+    """
+    n_gaps = F.col("n_events") - 1
+    return (gap_summary(purchases, ["client_id"], "achat_le").where(n_gaps > 0)
+            .select("client_id", n_gaps.alias("n_gaps"),
+                    (hours_between(F.col("last_at"), F.col("first_at")) / n_gaps).alias("mean_gap_h"),
+                    "min_gap_h", "max_gap_h"))
 
 
 def signup_cohort_retention(client: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caisse.functions.baskets import iso_weekday
@@ -47,14 +47,29 @@ def footfall_sliding_windows(footfall: DataFrame, camera: DataFrame,
 def footfall_sessions(footfall: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Each camera's counts grouped into sessions separated by ``gap`` or more of silence.
 
-    Spark's session windows merge events whose distance is below the gap;
-    a session ends ``gap`` after its last event.
+    A session ends ``gap`` after its last event.  Sessions are formed per camera
+    and day, and those that go on past midnight are joined afterwards, so no task
+    sorts all events of a camera.  (Spark's session windows are not used: they
+    join events that are exactly ``gap`` apart.)
     """
-    return (footfall.groupBy("camera_id", F.session_window("event_at", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("n_events"),
-                 F.sum("nombre_clients").cast("bigint").alias("visitors"))
-            .select("camera_id", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "n_events", "visitors"))
+    silence = F.expr(f"INTERVAL '{gap}'")
+    events = footfall.select("camera_id", F.to_date("event_at").alias("day"), F.col("event_at").alias("begin"),
+                             (F.col("event_at") + silence).alias("end"), F.lit(1).alias("n_events"),
+                             F.col("nombre_clients").alias("visitors"))
+    return (_joined_spans(_joined_spans(events, ["camera_id", "day"]), ["camera_id"])
+            .select("camera_id", F.col("begin").alias("session_start"), F.col("end").alias("session_end"),
+                    F.col("n_events").cast("bigint"), F.col("visitors").cast("bigint")))
+
+
+def _joined_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Spans ``begin..end`` of each key, joined where one begins before the previous one ends."""
+    ordered = Window.partitionBy(*keys).orderBy("begin")
+    opens = F.coalesce(F.col("begin") >= F.lag("end").over(ordered), F.lit(True))
+    return (spans.withColumn("opens", opens.cast("int")).withColumn("span", F.sum("opens").over(ordered))
+            .groupBy(*keys, "span")
+            .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("n_events").alias("n_events"),
+                 F.sum("visitors").alias("visitors"))
+            .drop("span"))
 
 
 def footfall_anomalies(hourly: DataFrame, k: float = 3.0) -> DataFrame:

@@ -7,30 +7,66 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caisse.functions.timefmt import hours_between, seconds_between
+from caisse.functions.timefmt import seconds_between
+from caisse.operators.sensors import is_stock_event
+from caisse.plans.gaps import gap_summary
 
 
-def reference_counts(relation: str, refs: DataFrame, ref: str, dim: DataFrame, key: str) -> DataFrame:
-    """References from ``refs.ref`` to ``dim.key``: non-null count, orphans and NULLs.
+def _reference(relation: str, value: Column) -> Column:
+    return F.struct(F.lit(relation).alias("relation"), value.cast("bigint").alias("id"))
 
-    References are first counted per id (combined map-side), so the join
-    with the dimension sees one row per distinct id, not one per reference.
+
+def _count_references(source: DataFrame, references: Column) -> DataFrame:
+    return (source.select(F.explode(references).alias("r"))
+            .groupBy("r.relation", "r.id").agg(F.count(F.lit(1)).alias("n")))
+
+
+def references(source: DataFrame, single: dict[str, str], lines: tuple[str, str] | None = None) -> DataFrame:
+    """References held by ``source``, counted per ``relation`` and ``id`` in one pass over it.
+
+    ``single`` names the column of each relation.  ``lines`` is a relation with
+    an expression for an array of ids, each of which counts.
+    """
+    pairs = F.array(*[_reference(relation, F.col(column)) for relation, column in single.items()])
+    if lines:
+        ids = F.coalesce(F.expr(lines[1]), F.array().cast("array<bigint>"))
+        pairs = F.concat(pairs, F.transform(ids, lambda x: _reference(lines[0], x)))
+    return _count_references(source, pairs)
+
+
+def event_references(events: DataFrame) -> DataFrame:
+    """References of accepted sensor events, counted as by ``references``; each message is parsed once."""
+    stock = F.array(*[_reference(f"stock.{c}", F.col(c)) for c in ("capteur_id", "produit_id", "magasin_id")])
+    footfall = F.array(_reference("footfall.camera_id", F.col("camera_id")))
+    return _count_references(events, F.when(is_stock_event(), stock).otherwise(footfall))
+
+
+def referential_integrity(counted: list[DataFrame], targets: dict[str, str],
+                          dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Non-null references, orphans and NULLs of every relation in ``targets``.
+
+    ``counted`` are results of ``references``, ``targets`` names the dimension
+    of each relation, and ``dimensions`` has a frame of one key column for each
+    name.  The join sees one row per relation and distinct id, and a relation
+    without references has a row of zeros.
     """
-    per_id = refs.groupBy(F.col(ref).alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = dim.select(F.col(key).alias("_id"), F.lit(True).alias("_known")).distinct()
-    checked = per_id.join(keys, "_id", "left")
-    return checked.agg(
-        F.coalesce(F.sum(F.when(F.col("_id").isNotNull(), F.col("_n"))), F.lit(0)).alias("n_refs"),
-        F.coalesce(F.sum(F.when(F.col("_id").isNotNull() & F.col("_known").isNull(), F.col("_n"))),
-                   F.lit(0)).alias("n_orphans"),
-        F.coalesce(F.sum(F.when(F.col("_id").isNull(), F.col("_n"))), F.lit(0)).alias("n_null"),
-    ).select(F.lit(relation).alias("relation"), F.col("n_refs").cast("bigint"),
-             F.col("n_orphans").cast("bigint"), F.col("n_null").cast("bigint"))
+    spark = counted[0].sparkSession
+    relations = spark.createDataFrame(list(targets.items()), "relation string, dimension string")
+    refs = reduce(DataFrame.unionByName, counted).join(F.broadcast(relations), "relation")  # one row per relation
+    keys = reduce(DataFrame.unionByName, [
+        keys.select(F.lit(name).alias("dimension"), F.col(keys.columns[0]).cast("bigint").alias("id"))
+        for name, keys in dimensions.items()]).distinct().withColumn("known", F.lit(True))
+    found = refs.join(keys, ["dimension", "id"], "left")
 
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
 
-def referential_integrity(checks: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
-    """One row per relation ``(name, refs, ref column, dimension, key column)``."""
-    return reduce(DataFrame.unionByName, [reference_counts(*c) for c in checks])
+    sums = found.groupBy("relation").agg(
+        total(F.col("id").isNotNull()).alias("n_refs"),
+        total(F.col("id").isNotNull() & F.col("known").isNull()).alias("n_orphans"),
+        total(F.col("id").isNull()).alias("n_null"))
+    return (relations.select("relation").join(sums, "relation", "left")
+            .na.fill(0, ["n_refs", "n_orphans", "n_null"]))
 
 
 def offset_gap_report(messages: DataFrame) -> DataFrame:
@@ -78,11 +114,8 @@ def silent_devices(events: DataFrame, capteur: DataFrame, camera: DataFrame,
     device_events = (events.select(
         F.when(F.col("capteur_id").isNotNull(), F.lit("capteur")).otherwise(F.lit("camera")).alias("device_kind"),
         F.coalesce("capteur_id", "camera_id").alias("device_id"), "event_at"))
-    ordered = Window.partitionBy("device_kind", "device_id").orderBy("event_at")
-    gaps = device_events.withColumn("gap_h", hours_between(F.col("event_at"), F.lag("event_at").over(ordered)))
-    stats = (gaps.groupBy("device_kind", "device_id")
-             .agg(F.count(F.lit(1)).alias("n_events"), F.max("event_at").alias("last_event_at"),
-                  F.max("gap_h").alias("max_gap_h")))
+    stats = (gap_summary(device_events, ["device_kind", "device_id"], "event_at")
+             .withColumnRenamed("last_at", "last_event_at"))
     known = (capteur.select(F.lit("capteur").alias("device_kind"), F.col("capteur_id").alias("device_id"))
              .unionByName(camera.select(F.lit("camera").alias("device_kind"), F.col("camera_id").alias("device_id"))))
     devices = known.join(stats, ["device_kind", "device_id"], "full")

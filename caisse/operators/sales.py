@@ -16,6 +16,7 @@ from caisse.functions.baskets import (
 )
 from caisse.functions.money import line_amount
 from caisse.operators.purchases import sold_lines
+from caisse.session import work_dir
 
 REVENUE = "decimal(38,2)"
 
@@ -188,8 +189,9 @@ def basket_amount_outliers(purchases: DataFrame, k: float = 3.0) -> DataFrame:
     map-side), joined back to the purchases; a busy store never has to fit
     in one task.
     """
+    work_dir(purchases.sparkSession)
     amounts = purchases.select("purchase_id", "magasin_id", "achat_le",
-                               lines_total(F.col("details")).alias("amount"))
+                               lines_total(F.col("details")).alias("amount")).checkpoint()  # read twice below
     stats = (amounts.groupBy("magasin_id")
              .agg(F.avg(F.col("amount").cast("double")).alias("store_mean"),
                   F.stddev_pop(F.col("amount").cast("double")).alias("store_sd")))

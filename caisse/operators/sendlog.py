@@ -11,10 +11,17 @@ from caisse.functions.timefmt import seconds_between
 def progress_checkpoints(envois: DataFrame, every: int = 100, topic: str = "transactions") -> DataFrame:
     """At every ``every``-th successful send of each producer run: the count and the mean rate.
 
-    Successes are distinct ``ok`` rows of ``topic``, numbered per run by send time.
+    Successes are distinct ``ok`` rows of ``topic``, numbered per run by send time:
+    inside each hour first, then shifted by the successes of the run's earlier hours.
     """
     ok = envois.where((F.col("topic") == topic) & (F.col("statut") == "ok")).distinct()
-    numbered = ok.withColumn("n", F.row_number().over(Window.partitionBy("instance_id").orderBy("envoye_le")))
+    ok = ok.withColumn("hour", F.date_trunc("hour", "envoye_le"))
+    earlier = Window.partitionBy("instance_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ok.groupBy("instance_id", "hour").agg(F.count(F.lit(1)).alias("size"))
+              .select("instance_id", "hour", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")))
+    inside = F.row_number().over(Window.partitionBy("instance_id", "hour").orderBy("envoye_le"))
+    numbered = (ok.withColumn("place", inside).join(before, ["instance_id", "hour"])
+                .withColumn("n", F.col("place") + F.col("before")))
     at_marks = numbered.where(F.col("n") % every == 0)
     elapsed = seconds_between(F.col("envoye_le"), F.col("demarre_le"))
     return at_marks.select("instance_id", F.col("n").cast("bigint").alias("n"), F.col("envoye_le").alias("at"),

@@ -139,8 +139,12 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, quarantine
 
 
+def is_stock_event() -> Column:
+    return F.col("event_type") == F.lit(TOPICS[STOCK_TOPIC]["tag"])
+
+
 def stock_events(events: DataFrame) -> DataFrame:
-    return events.where(F.col("event_type") == F.lit(TOPICS[STOCK_TOPIC]["tag"]))
+    return events.where(is_stock_event())
 
 
 def footfall_events(events: DataFrame) -> DataFrame:
