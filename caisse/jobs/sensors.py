@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caisse.jobs.purchases import landed_purchases
 from caisse.operators import footfall, quality, sales, sensors, stock
+from caisse.operators.purchases import sold_lines
 from caisse.session import table_path
 from caisse.sources.files import overwrite_partitions, overwrite_table
 from caisse.sources.tables import read_table
@@ -114,6 +115,19 @@ def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFram
     return quality.referential_integrity(counted, targets, keys | {"camera": camera.select("camera_id")})
 
 
+def stock_depletion_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each product of a store will run out at its recent rate of sale."""
+    return stock.stock_depletion_forecast(sensors.stock_events(accepted_events(spark, base_dir)),
+                                          sold_lines(landed_purchases(spark, base_dir)))
+
+
+def stock_sales_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units missing from the shelves of each store that no sale explains."""
+    return stock.stock_sales_reconciliation(sensors.stock_events(accepted_events(spark, base_dir)),
+                                            sold_lines(landed_purchases(spark, base_dir)),
+                                            read_table(spark, base_dir, "produit"))
+
+
 def offset_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replays and missing offsets per sensor topic partition."""
     return quality.offset_gap_report(read_table(spark, base_dir, "messages_capteurs"))

@@ -57,3 +57,55 @@ def low_stock_alerts(stock: DataFrame, threshold: int = 10) -> DataFrame:
     return (with_prev.where((F.col("niveau_stock") <= threshold)
                             & (F.col("previous_level").isNull() | (F.col("previous_level") > threshold)))
             .select("magasin_id", "produit_id", "event_at", "niveau_stock", "previous_level"))
+
+
+def stock_depletion_forecast(stock: DataFrame, sold: DataFrame, days: int = 28) -> DataFrame:
+    """When the newest sensed level of each (store, product) will reach zero at the recent rate of sale.
+
+    The rate is the units sold in the last ``days`` days of ``sold``, per day.
+    Products that did not sell in that time have a rate of 0 and no end.
+    """
+    end = sold.select(F.max("achat_le")).scalar()
+    recent = (sold.where(F.col("achat_le") > end - F.expr(f"INTERVAL '{days} days'"))
+              .groupBy("magasin_id", "produit_id").agg(F.sum("quantite").alias("units")))
+    rate = F.coalesce(F.col("units"), F.lit(0)) / F.lit(float(days))
+    days_left = F.when(rate > 0, F.col("niveau_stock") / rate)
+    empty_at = F.timestamp_micros((F.unix_micros("event_at") + days_left * F.lit(86400e6)).cast("bigint"))
+    return (latest_stock_levels(stock).join(recent, ["magasin_id", "produit_id"], "left")
+            .select("magasin_id", "produit_id", "niveau_stock", "event_at", rate.alias("units_per_day"),
+                    days_left.alias("days_left"), empty_at.alias("empty_at")))
+
+
+def stock_sales_reconciliation(stock: DataFrame, sold: DataFrame, produit: DataFrame) -> DataFrame:
+    """Units that left the shelf according to the sensors, against units sold in the same time.
+
+    One row per (store, product) with two or more readings.  ``units_gone`` adds
+    up all falls between consecutive readings, ``units_restocked`` all rises;
+    ``units_sold`` counts sales after the first reading up to the last one.
+    ``shrinkage`` is what left unsold, and below zero where more was sold than
+    the sensors saw go; ``shrinkage_value`` is at catalog price, null without one.
+    Readings are ordered inside each day, and days are linked by their ends.
+    """
+    keys = ["magasin_id", "produit_id"]
+    order = F.struct(*RECENCY)
+    dated = stock.select(*keys, *RECENCY, "niveau_stock", F.to_date("event_at").alias("day"))
+    change = F.col("niveau_stock") - F.lag("niveau_stock").over(Window.partitionBy(*keys, "day").orderBy(*RECENCY))
+    by_day = (dated.withColumn("change", change).groupBy(*keys, "day")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at"),
+                   F.min_by("niveau_stock", order).alias("opening"), F.max_by("niveau_stock", order).alias("closing"),
+                   F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("gone"),
+                   F.sum(F.greatest(F.col("change"), F.lit(0))).alias("restocked")))
+    night = F.coalesce(F.col("opening") - F.lag("closing").over(Window.partitionBy(*keys).orderBy("day")), F.lit(0))
+    sensed = (by_day.withColumn("night", night).groupBy(*keys)
+              .agg(F.sum("n").alias("n_readings"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+                   F.sum(F.col("gone") + F.greatest(-F.col("night"), F.lit(0))).alias("units_gone"),
+                   F.sum(F.col("restocked") + F.greatest(F.col("night"), F.lit(0))).alias("units_restocked"))
+              .where(F.col("n_readings") > 1))
+    in_time = (F.col("achat_le") > F.col("first_at")) & (F.col("achat_le") <= F.col("last_at"))
+    units = (sold.select(*keys, "achat_le", "quantite").join(sensed.select(*keys, "first_at", "last_at"), keys)
+             .where(in_time).groupBy(*keys).agg(F.sum("quantite").alias("units")))
+    shrinkage = F.col("units_gone") - F.col("units_sold")
+    return (sensed.join(units, keys, "left").withColumn("units_sold", F.coalesce("units", F.lit(0)))
+            .join(produit.select("produit_id", "prix"), "produit_id", "left")
+            .select(*keys, "first_at", "last_at", "n_readings", "units_gone", "units_restocked", "units_sold",
+                    shrinkage.alias("shrinkage"), (shrinkage * F.col("prix")).alias("shrinkage_value")))
