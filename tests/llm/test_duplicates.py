@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from caisse.llm.decontamination import drop_contaminated, find_overlaps
 from caisse.llm.line_dedup import drop_repeated_lines, within_edits
 from caisse.llm.near_duplicates import near_duplicates, one_of_each_group
@@ -106,6 +107,15 @@ def test_repeated_lines_match_all_pairs(text_table, odd_texts):
     assert drop_repeated_lines(copies, leave_share=0.5).where("n_removed > 0").count() == 0
 
 
+def test_pipeline_removes_shared_lines_from_short_documents(spark, text_table):
+    shared = "these words stand at the end of every page of this site, whatever the page is about"
+    pages = [" ".join(f"{name}{i}" for i in range(20)) for name in ("apple", "river", "stone")]
+    copied = "\n".join(f"line {i} of a long page, " + " ".join(f"word{i}x{k}" for k in range(12)) for i in range(9))
+    texts = [f"{page}\n{shared}" for page in pages] + [copied, copied.replace("word4x4", "changed")]
+    rows = corpus_pipeline.remove_repeated_lines(spark, text_table(texts), "").orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], *pages[1:], copied]
+
+
 @pytest.mark.parametrize("crowded", [5000, 2])
 def test_repeated_passages_match_all_windows(text_table, odd_texts, crowded, monkeypatch):
     monkeypatch.setattr(repeated_passages, "__defaults__", (crowded,))
