@@ -273,6 +273,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Documents that are the smallest id of their class, with all their columns."""
-    found = near_duplicates(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that are the smallest id of their class, with all their columns.
+
+    Of rows that repeat both id and text, one is kept.  Rows with a null id all stay.
+    """
+    ids = near_duplicates(docs).groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("class_id")).alias("copy"), F.count(F.lit(1)).alias("rows"))
+    found = broadcast_if_small(ids.where(F.col("copy") | (F.col("rows") > 1)).select("doc_id", "copy"))
+    kept = docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    repeated = found.where(~F.col("copy")).select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+                            .dropDuplicates(["doc_id", "text"]))

@@ -63,6 +63,12 @@ def test_near_duplicates_match_all_pairs(text_table, odd_texts):
     assert near_duplicates(text_table([])).count() == 0
 
 
+def test_one_row_is_kept_of_a_repeated_document(text_table):
+    docs = text_table(["a text that stands here once", "a text whose row is repeated", None])
+    kept = one_of_each_group(docs.union(docs.where("doc_id > 0")).union(docs.where("doc_id = 1")))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_overlaps_survive_substitutions(spark, text_table, odd_texts):
     passage = [f"word{i}" for i in range(30)]
     replaced = [w if i % 5 else "other" for i, w in enumerate(passage)]
