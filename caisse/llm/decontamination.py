@@ -1,10 +1,11 @@
 """Finding benchmark passages in training documents, with Spark SQL functions only.
 
-Spaced seeds: a fixed mask is laid over every run of ``SPAN`` words, and only the
-words under its ones are hashed.  A passage still hits after the words under the
+Spaced seeds: fixed masks are laid over the words at every position, and only the
+words under their ones are hashed.  A passage still hits after the words under the
 zeros were replaced.  Documents and benchmark items are joined on these hashes;
 every hit gives an alignment, and an alignment counts when ``WINDOW`` neighbouring
-words agree but for at most ``SUBSTITUTIONS``.
+words agree but for at most ``SUBSTITUTIONS``.  Wherever the replaced words of such a
+window stand, at least one mask fits between them, so no match is missed.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from caisse.llm.sizes import broadcast_if_small
 
-MASKS = ["1101101101", "1110111001"]
-SPAN = 10
+MASKS = ["111011", "11010011", "110001011", "1100001011"]
 WINDOW = 13
 SUBSTITUTIONS = 3
+#: Shorter benchmark items are too short to tell.
+MIN_WORDS = 10
 
 
 def word_hashes(text: Column) -> Column:
@@ -27,12 +29,13 @@ def word_hashes(text: Column) -> Column:
 
 
 def _seeds(texts: DataFrame, key: str, words: str) -> DataFrame:
-    """``(key, pos, seed)`` for every mask and every run of ``SPAN`` words."""
-    runs = F.greatest(F.size(words) - (SPAN - 1), F.lit(0))
-    shifted = [F.slice(words, k + 1, runs).alias(f"w{k}") for k in range(SPAN)]
+    """``(key, pos, seed)`` for every mask and position; the seed is null where the mask reaches past the end."""
+    runs = F.greatest(F.size(words) - (min(map(len, MASKS)) - 1), F.lit(0))
+    shifted = [F.slice(words, k + 1, runs).alias(f"w{k}") for k in range(max(map(len, MASKS)))]
     placed = texts.select(key, F.posexplode(F.arrays_zip(*shifted)).alias("pos", "run"))
     return placed.select(key, "pos", F.explode(F.array(*[
-        F.xxhash64(F.lit(number), *[F.col("run")[f"w{k}"] for k, c in enumerate(mask) if c == "1"])
+        F.when(F.col("run")[f"w{len(mask) - 1}"].isNotNull(),
+               F.xxhash64(F.lit(number), *[F.col("run")[f"w{k}"] for k, c in enumerate(mask) if c == "1"]))
         for number, mask in enumerate(MASKS)])).alias("seed"))
 
 
@@ -41,12 +44,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     The starts (in words) and the matched words describe the best window.  Items
     of fewer than ``WINDOW`` words must agree over their whole length, with one
-    substitution in four words at most; items of fewer than ``SPAN`` words are too
-    short to tell and are never reported.  Equal items are reported each.  Null
+    substitution in four words at most; items of fewer than ``MIN_WORDS`` words
+    are never reported.  Equal items are reported each.  Null
     ids are ignored; repeated documents give one row.
     """
     items = (benchmark.where(F.col("item_id").isNotNull())
-             .select("item_id", word_hashes(F.col("text")).alias("item_words")))
+             .select("item_id", word_hashes(F.col("text")).alias("item_words"))
+             .where(F.size("item_words") >= MIN_WORDS))
     item_seeds = broadcast_if_small(_seeds(items, "item_id", "item_words").withColumnRenamed("pos", "item_pos"))
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     hits = (_seeds(texts.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id", "words")

@@ -1,11 +1,12 @@
 import hashlib
+import itertools
 import random
 import re
 
 import pytest
 
 import corpus_pipeline
-from caisse.llm.decontamination import drop_contaminated, find_overlaps
+from caisse.llm.decontamination import MASKS, drop_contaminated, find_overlaps
 from caisse.llm.line_dedup import drop_repeated_lines, within_edits
 from caisse.llm.near_duplicates import near_duplicates, one_of_each_group
 from caisse.llm.repeated_passages import drop_repeated_passages, repeated_passages
@@ -82,6 +83,22 @@ def test_overlaps_survive_substitutions(spark, text_table, odd_texts):
     assert drop_contaminated(docs, items.limit(0)).count() == len(texts)
 
 
+@pytest.mark.parametrize("width, replaced", [(10, 2), (11, 2), (12, 3), (13, 3)])
+def test_a_mask_fits_between_any_replaced_words(width, replaced):
+    placed = [{at + k for k, c in enumerate(mask) if c == "1"} for mask in MASKS for at in range(width - len(mask) + 1)]
+    for gone in itertools.combinations(range(width), replaced):
+        assert any(words.isdisjoint(gone) for words in placed), gone
+
+
+def test_short_items_are_found_wherever_words_were_replaced(spark, text_table):
+    item = [f"word{i}" for i in range(13)]
+    texts = [" ".join("other" if i in gone else w for i, w in enumerate(item))
+             for gone in itertools.combinations(range(13), 3)]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[:9]))], "item_id long, text string")
+    found = find_overlaps(text_table(texts), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.matched_words) for r in found) == [(i, 1, 10) for i in range(len(texts))]
+
+
 def test_edit_distance_of_many_pairs():
     rng = random.Random(2)
     left = ["".join(rng.choice("ab") for _ in range(rng.randrange(1, 14))) for _ in range(1500)]
