@@ -1,6 +1,7 @@
 """Scanning texts for credentials, with a random forest that removes false positives.
 
-Every long run of letters and digits is a candidate.  Most are not secrets: card
+Every long run of letters and digits is a candidate, and so is every value of six
+characters or more that is assigned to a credential name.  Most are not secrets: card
 numbers, checksums, identifiers made of words.  The forest learns from findings that
 people have labelled.  It looks at the candidate itself (length, how its characters
 follow each other, how much of it is made of dictionary words), at the path of the
@@ -18,7 +19,16 @@ from pyspark.sql import functions as F
 
 from caisse.llm.personal_data import match_ends
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+#: A credential name and the sign that assigns a value to it, as in ``API_KEY=``, ``"password": "`` or ``token = '``.
+ASSIGNED = (r"(?i:secret|token|passw(?:or)?d|passphrase|pwd|credential|(?<![a-z])key|(?:api|access|private)key)"
+            r"""[\w.-]{0,12}["']?\s{0,2}[:=]{1,2}>?\s{0,2}""")
+_QUOTED = rf"""(?<={ASSIGNED}["'])[^"'\r\n]{{6,}}+(?=["'])"""
+#: Calls and lookups, as in ``token = read(``, are code and not values.
+_PLAIN = rf"""(?<={ASSIGNED})(?![=:>])(?![^\s"'`<>,;&(){{}}\[\]]*+[(\[{{])[^\s"'`<>,;&(){{}}\[\]]{{6,}}+"""
+#: ``=`` belongs to a value only as padding at its end.
+_LONG = r"""(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_"'=-]))?+"""
+#: Looks for a name only after a sign that assigns, as most words follow none.
+CANDIDATE = rf"""(?<![A-Za-z0-9+/_-])(?:(?<=[:=>]\s{{0,2}}["']?)(?:{_QUOTED}|{_PLAIN})|{_LONG})"""
 NEIGHBOURHOOD = 40
 #: Findings the forest may learn from; the rest of a larger table is left out.
 MOST_FINDINGS = 20_000
@@ -47,12 +57,14 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     matched = docs.select("doc_id", where.alias("path"), F.zip_with(gaps, found, lambda g, v: F.struct(
         g.alias("gap"), v.alias("value"))).alias("matches")).where(F.size("matches") > 1)
     after = F.slice("matches", F.lit(2), F.size("matches"))
+    last = F.concat(F.array(F.lit("")), F.transform("matches", lambda m: F.coalesce(m["value"], F.lit(""))))
     placed = matched.select("doc_id", "path", F.explode(F.arrays_zip(
-        F.col("matches").alias("match"), match_ends(F.col("matches")).alias("end"), after.alias("next"))).alias("m"))
+        F.col("matches").alias("match"), match_ends(F.col("matches")).alias("end"), after.alias("next"),
+        F.slice(last, F.lit(1), F.size("matches")).alias("last"))).alias("m"))
     value = F.col("m.match.value")
     return placed.where(value.isNotNull()).select(
         "doc_id", (F.col("m.end") - F.length(value)).alias("start"), F.col("m.end").alias("end"), value.alias("value"),
-        F.right("m.match.gap", F.lit(NEIGHBOURHOOD)).alias("before"),
+        F.right(F.concat("m.last", "m.match.gap"), F.lit(NEIGHBOURHOOD)).alias("before"),
         F.coalesce(F.left("m.next.gap", F.lit(NEIGHBOURHOOD)), F.lit("")).alias("after"), "path")
 
 

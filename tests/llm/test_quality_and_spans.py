@@ -101,3 +101,16 @@ def test_forest_tells_secrets_from_identifiers(spark, text_table, odd_texts):
     found = scan_secrets(docs, findings).collect()
     assert [(r.doc_id, r.start, r.end) for r in found] == [(len(odd_texts), 12, 52)]
     assert scan_secrets(docs, findings.limit(0)).count() == 2
+
+
+def test_assigned_values_are_candidates_in_any_form(text_table):
+    values = {"API_KEY=a1b2c3d4e5f6a7b8c9d0": "a1b2c3d4e5f6a7b8c9d0", "password = hunter": "hunter",
+              "password: 'correct horse'": "correct horse", '{"token": "abcdefgh"}': "abcdefgh",
+              "MY_SERVICE_V2_API_KEY=abcdefgh": "abcdefgh", "see YWJjZGVmZ2hpamtsbW5v1A== there": "YWJjZGVmZ2hpamtsbW5v1A==",
+              "token = read(name)": None, "a word = hunter": None}
+    rows = candidates(text_table(list(values))).collect()
+    for number, (text, value) in enumerate(values.items()):
+        found = [r for r in rows if r.doc_id == number]
+        assert all(text[r.start:r.end] == r.value for r in found)
+        assert (value in [r.value for r in found]) if value else not found, text
+    assert [r.before for r in rows if r.value == "a1b2c3d4e5f6a7b8c9d0"] == ["API_KEY="]
