@@ -1,13 +1,15 @@
 """Text jobs over the tables of a folder: ``(spark, base_dir)`` in, DataFrame out.
 
-They read ``documents`` (``doc_id``, ``text``), ``benchmark`` (``item_id``, ``text``)
-and ``labels`` (``doc_id``, ``quality``).  Jobs that tokenize take the vocabulary
+They read ``documents`` (``doc_id``, ``text``, ``source``), ``benchmark`` (``item_id``,
+``text``), ``labels`` (``doc_id``, ``quality``) and ``embeddings`` (``vec_id``,
+``embedding``, ``label``).  Jobs that tokenize take the vocabulary
 files from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caisse.llm import byte_cnn, quality_rules
 from caisse.llm.decontamination import find_overlaps
@@ -16,8 +18,11 @@ from caisse.llm.near_duplicates import near_duplicates
 from caisse.llm.packing import pack_documents
 from caisse.llm.personal_data import personal_data_counts
 from caisse.llm.repeated_passages import drop_repeated_passages
+from caisse.llm.source_mix import mix_sources
 from caisse.llm.token_files import token_index, write_token_files
 from caisse.llm.tokens import tokenizer_file
+from caisse.llm.vector_codes import code_report
+from caisse.llm.word_runs import run_report
 from caisse.session import fresh_path
 from caisse.sources.tables import read_table
 
@@ -71,3 +76,22 @@ def byte_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that stand earlier in the corpus."""
     return drop_repeated_passages(read_table(spark, base_dir, "documents")).drop("kept")
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Short codes of all embeddings, with the error that coding makes."""
+    return code_report(read_table(spark, base_dir, "embeddings"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words taken of each document when sources are mixed by weight, with its source's size and target."""
+    docs = read_table(spark, base_dir, "documents")
+    mixed, sources = mix_sources(docs.select("doc_id", "text", F.array("source").alias("sources")))
+    source = F.get("sources", F.lit(0))
+    return mixed.join(F.broadcast(sources), source.eqNullSafe(F.col("source"))).select(  # one row per source
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Stretches of each text that repeat the same words again and again, and the text without them."""
+    return run_report(docs)
