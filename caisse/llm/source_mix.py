@@ -7,7 +7,8 @@ Every further repetition of a group costs more than the one before, so the flow
 least cost repeats documents as little and as evenly as the targets allow.
 
 Each group then takes whole rounds of all its documents and, for the rest, documents
-in the order of a seeded hash.  One last document closes the gap that they leave.
+in the order of a seeded hash.  The gap that they leave is closed by one document of
+about its size, or by the next one in exchange for one that is as much smaller.
 """
 
 from __future__ import annotations
@@ -127,7 +128,7 @@ def _chosen_once_more(sized: DataFrame, plan: DataFrame) -> DataFrame:
     others = dealt.where(~F.col("range").eqNullSafe(F.col("last"))).withColumn(
         "more", F.coalesce(F.col("range") < F.col("last"), F.lit(False)))
     return ranked.unionByName(others).select(
-        "doc_id", "group", "names", "size", "place", "rounds", "rest", "more")
+        "doc_id", "group", "names", "size", "range", "place", "rounds", "rest", "more")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = MOST_COPIES,
@@ -161,13 +162,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copi
                                  "group string, rounds bigint, rest bigint")
 
     chosen = stored(_chosen_once_more(sized, plan), "chosen-documents")
-    gaps = chosen.groupBy("group").agg((F.max("rest") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))).alias("gap"))
-    off = F.abs(F.col("size") - F.col("gap"))
-    closing = (chosen.where(~F.col("more")).join(F.broadcast(gaps), "group").where(off < F.col("gap"))
-               .groupBy("group").agg(F.min(F.struct(off.alias("off"), "place", "doc_id")).alias("c"))
-               .select("group", F.lit(True).alias("found"), F.col("c.doc_id").alias("closing_id")))
-    closes = F.col("found") & ~F.col("more") & F.col("doc_id").eqNullSafe(F.col("closing_id"))
+    more = F.col("more")
+    gaps = chosen.groupBy("group").agg(
+        (F.max("rest") - F.sum(F.when(more, F.col("size")).otherwise(0))).alias("gap"),
+        F.min(F.when(~more, F.struct("range", "place", "doc_id", "size"))).alias("next"))
+    off = F.abs(F.col("size") - F.when(more, F.col("next.size") - F.col("gap")).otherwise(F.col("gap")))
+    closing = (chosen.join(F.broadcast(gaps), "group").where(off < F.col("gap"))
+               .groupBy("group", "next").agg(F.min(F.struct(off.alias("off"), "more", "place", "doc_id")).alias("best")))
+    changes = ((more == F.col("best.more")) & F.col("doc_id").eqNullSafe(F.col("best.doc_id"))
+               | F.col("best.more") & ~more & F.col("doc_id").eqNullSafe(F.col("next.doc_id")))
     mixed = chosen.join(F.broadcast(closing), "group", "left").select(
-        "doc_id", F.col("names").alias("sources"), "size", (F.col("rounds") + F.when(F.col("more") | closes, 1).otherwise(0)).alias("copies"))
+        "doc_id", F.col("names").alias("sources"), "size",
+        (F.col("rounds") + (more != F.coalesce(changes, F.lit(False))).cast("int")).alias("copies"))
     return mixed, spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes],
                                         "source string, source_size bigint, target double")
