@@ -49,15 +49,18 @@ def send_latency_quantiles(envois: DataFrame, accuracy: int = 10000) -> DataFram
                     F.col("q")[1].cast("int").alias("p95"), F.col("q")[2].cast("int").alias("p99")))
 
 
+def throughput_counts(sends: DataFrame) -> DataFrame:
+    """Counts and times per run and topic of distinct sends; counts of disjoint sends can be added up."""
+    return (sends.groupBy("instance_id", "topic")
+            .agg(F.count(F.lit(1)).alias("n_sent"),
+                 F.count(F.when(F.col("statut") == "ok", 1)).alias("n_ok"),
+                 F.min("envoye_le").alias("first_at"), F.max("envoye_le").alias("last_at"),
+                 F.min("demarre_le").alias("demarre_le")))
+
+
 def throughput(envois: DataFrame) -> DataFrame:
     """Per run and topic: distinct sends, successes, failures, first and last send, success rate."""
-    sends = envois.distinct()
-    agg = (sends.groupBy("instance_id", "topic")
-           .agg(F.count(F.lit(1)).alias("n_sent"),
-                F.count(F.when(F.col("statut") == "ok", 1)).alias("n_ok"),
-                F.min("envoye_le").alias("first_at"), F.max("envoye_le").alias("last_at"),
-                F.min("demarre_le").alias("demarre_le")))
-    return throughput_columns(agg)
+    return throughput_columns(throughput_counts(envois.distinct()))
 
 
 def throughput_columns(agg: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from caisse.session import fresh_path
+
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` (a rerun over the same input leaves it unchanged)."""
@@ -24,3 +26,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def snapshot(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as it is now, computed once and kept in the shared work folder."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

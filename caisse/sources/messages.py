@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caisse.streaming.epochs import EPOCH, write_epoch
+
 
 @dataclass
 class MessageSink:
@@ -28,10 +30,12 @@ def kafka_sink(bootstrap_servers: str, **options: str) -> MessageSink:
     return MessageSink("kafka", None, opts)
 
 
-def publish(messages: DataFrame, sink: MessageSink, order_by: str | None = None) -> None:
+def publish(messages: DataFrame, sink: MessageSink, order_by: str | None = None, epoch_id: int | None = None) -> None:
     """Send ``messages`` (topic, key, value[, order column]) to ``sink``.
 
-    With ``order_by``, rows of one key are sent in that order.
+    With ``order_by``, rows of one key are sent in that order.  With ``epoch_id``, a
+    stream's epoch that runs again after a failure replaces its own messages in a
+    Parquet sink.  A broker can't take messages back: there it sends them again.
     """
     out = messages
     if order_by is not None:
@@ -39,6 +43,8 @@ def publish(messages: DataFrame, sink: MessageSink, order_by: str | None = None)
     out = out.select("topic", "key", "value")
     if sink.format == "kafka":
         out.write.format("kafka").options(**sink.options).save()
+    elif sink.format == "parquet" and epoch_id is not None:
+        write_epoch(out, sink.path, epoch_id, (EPOCH,))
     elif sink.format == "parquet":
         out.write.mode("append").partitionBy("topic").parquet(sink.path)
     else:

@@ -12,6 +12,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caisse.sources.files import snapshot
+
 
 def slice_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
     """SQL predicates of the ``n`` slices (each row matches exactly one)."""
@@ -34,11 +36,14 @@ def read_jdbc_slices(spark: SparkSession, url: str, table: str, column: str, low
 
 
 def read_query(spark: SparkSession, url: str, sql: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Run a SELECT in the database and keep its result (aggregates are computed there)."""
+    """Run a SELECT in the database once and keep its result (aggregates are computed there).
+
+    However often the result is used, it is the snapshot of this one query.
+    """
     reader = spark.read.format("jdbc").option("url", url).option("query", sql)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
-    return reader.load()
+    return snapshot(reader.load(), "lookup")
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

@@ -1,38 +1,44 @@
-"""Continuous event generation: ticks in, purchase, stock and footfall messages out."""
+"""Continuous event generation: ticks in, purchase, stock and footfall messages out.
+
+Events draw from the dimensions as they are when the stream starts for the first
+time.  That snapshot lies in the stream's checkpoint, so a restart goes on with the
+same customers, stores, products and prices, whatever has changed since.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from caisse.operators import generators
+from caisse.operators.generators import Draws, draw_messages, draw_tables
+from caisse.sources.messages import MessageSink, publish
+from caisse.sources.versioned import current_version, publish_version
+from caisse.streaming.epochs import start_epochs
 
 
-def event_batch_writer(dims: dict[str, DataFrame], sink_path: str, seed: int):
-    """``foreachBatch`` function: the three event families of the batch's ticks, as messages.
+def fixed_dimensions(spark: SparkSession, dims: dict[str, DataFrame], checkpoint: str) -> dict[str, Draws]:
+    """The stream's own snapshot of the dimensions, taken at its first start.
 
-    Messages of an epoch land in that epoch's partition with dynamic
-    overwrite, so a re-executed epoch replaces its messages instead of adding
-    them again.  Draws depend only on ticks and seed, so the re-executed
-    epoch produces the same messages.
+    The tables become visible together, so a start that failed half-way leaves none.
     """
+    root = f"{checkpoint}/dimensions"
+    version = current_version(spark, root) or publish_version(
+        spark, root, {name: table for name, (table, _) in draw_tables(**dims).items()})
+    kept = {name: spark.read.parquet(f"{root}/{version}/{name}") for name in dims}
+    return {name: (table, table.count()) for name, table in kept.items()}
 
-    def process(ticks: DataFrame, epoch_id: int) -> None:
-        purchases = generators.generate_purchases(ticks, dims["client"], dims["magasin"], dims["produit"], seed)
-        stock = generators.generate_stock_events(ticks, dims["capteur"], dims["produit"], dims["magasin"], seed)
-        foot = generators.generate_footfall_events(ticks, dims["camera"], seed)
-        messages = generators.event_messages(purchases, stock, foot).withColumn("_epoch", F.lit(epoch_id))
-        (messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_epoch").parquet(sink_path))
 
-    return process
+def stream_events(ticks: DataFrame, dims: dict[str, DataFrame], sink: MessageSink, checkpoint: str,
+                  seed: int = 42, available_now: bool = True) -> StreamingQuery:
+    """Start turning a stream of ticks into messages for ``sink``.
 
+    ``dims`` holds ``client``, ``magasin``, ``produit``, ``capteur`` and ``camera``; they are
+    read at the first start only.  What a tick gives depends on the snapshot, the tick and
+    the seed alone, so an epoch that runs again makes the same messages.
+    """
+    tables = fixed_dimensions(ticks.sparkSession, dims, checkpoint)
 
-def stream_events(ticks: DataFrame, dims: dict[str, DataFrame], sink_path: str, checkpoint: str,
-                  seed: int = 42, available_now: bool = True) -> StreamingQuery:
-    """Start turning a stream of ticks into messages against fixed dimension snapshots."""
-    writer = (ticks.writeStream.foreachBatch(event_batch_writer(dims, sink_path, seed))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        publish(draw_messages(batch, tables, seed), sink, epoch_id=epoch_id)
+
+    return start_epochs(ticks, process, checkpoint, available_now)

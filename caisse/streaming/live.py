@@ -11,36 +11,54 @@ from pyspark.sql.streaming import StreamingQuery
 from caisse.operators import footfall as footfall_ops
 from caisse.operators import sendlog
 from caisse.operators import sensors as sensor_ops
-from caisse.schemas import MESSAGES_CAPTEURS
+from caisse.schemas import ENVOIS, MESSAGES_CAPTEURS
+from caisse.streaming.epochs import DAY, EPOCH, days_of, earlier_rows, start_epochs, write_epoch
 
 
-def throughput_stream(envois: DataFrame) -> DataFrame:
-    """Running per-run, per-topic send counts on a stream of send-log rows.
+COUNTS = ("instance_id bigint, topic string, n_sent bigint, n_ok bigint, first_at timestamp, last_at timestamp, "
+          "demarre_le timestamp")
 
-    A repeated log line is an identical row and counts once.  Lines can arrive in
-    any order and at any delay, so no watermark is set: the state keeps every
-    distinct line, and no send is lost.
+
+def throughput_writer(root: str):
+    """``foreachBatch`` function: count the sends that no earlier batch held.
+
+    Log lines can be repeated at any delay.  The lines counted so far are kept in a
+    table by day, of which a batch reads only its own days, so neither memory nor the
+    work of a batch grows with the age of the stream.  Each epoch adds its own counts.
     """
-    sends = envois.dropDuplicates()
-    watched = sends.observe("sends", F.count(F.lit(1)).alias("n_sent"),
-                            F.count(F.when(F.col("statut") == "ok", 1)).alias("n_ok"))
-    agg = (watched.groupBy("instance_id", "topic")
-           .agg(F.count(F.lit(1)).alias("n_sent"), F.count(F.when(F.col("statut") == "ok", 1)).alias("n_ok"),
-                F.min("envoye_le").alias("first_at"), F.max("envoye_le").alias("last_at"),
-                F.min("demarre_le").alias("demarre_le")))
-    return sendlog.throughput_columns(agg)
 
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        spark, columns = batch.sparkSession, ENVOIS.names
+        lines = batch.select(*columns, F.to_date("envoye_le").alias(DAY)).persist()
+        try:
+            seen = earlier_rows(spark, f"{root}/seen", ENVOIS.toDDL(), days_of(lines), epoch_id)
+            write_epoch(lines.subtract(seen.select(*lines.columns)), f"{root}/seen", epoch_id)
+            new = earlier_rows(spark, f"{root}/seen", ENVOIS.toDDL(), days_of(lines), epoch_id + 1)
+            counts = sendlog.throughput_counts(new.where(F.col(EPOCH) == epoch_id))
+            write_epoch(counts, f"{root}/counts", epoch_id, (EPOCH,))
+        finally:
+            lines.unpersist()
 
-def start_throughput(envois: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the live throughput table ``table`` (complete output, rewritten each micro-batch)."""
+    return process
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
 
-    writer = (throughput_stream(envois).writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def start_throughput(envois: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count a stream of send-log rows per run and topic; :func:`live_throughput` reads the counts.
+
+    The stream's progress reports how many log lines each micro-batch brought, as the
+    observed metrics ``log_lines``.
+    """
+    watched = envois.observe("log_lines", F.count(F.lit(1)).alias("n_lines"),
+                             F.count(F.when(F.col("statut") == "ok", 1)).alias("n_ok_lines"))
+    return start_epochs(watched, throughput_writer(root), checkpoint, available_now)
+
+
+def live_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Sends, successes, failures and success rate per run and topic, up to the newest micro-batch."""
+    counts = spark.read.schema(COUNTS).parquet(f"{root}/counts")
+    return sendlog.throughput_columns(counts.groupBy("instance_id", "topic").agg(
+        F.sum("n_sent").alias("n_sent"), F.sum("n_ok").alias("n_ok"), F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"), F.min("demarre_le").alias("demarre_le")))
 
 
 def footfall_hourly_stream(messages: DataFrame, camera: DataFrame, lateness: str = "2 hours") -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from caisse.operators import purchases as purchase_ops
 from caisse.operators import sensors as sensor_ops
-from caisse.operators import stock
-from caisse.schemas import ACHAT, MESSAGES_CAPTEURS
+from caisse.operators import generators, sendlog, stock
+from caisse.schemas import ACHAT, ENVOIS, MESSAGES_CAPTEURS, TICKS
 from caisse.session import fresh_path
+from caisse.sources.files import snapshot
+from caisse.sources.messages import parquet_sink, publish, read_published
 from caisse.sources.tables import read_table
-from caisse.streaming import alerts, ingest, topk
+from caisse.streaming import alerts, events, ingest, live, topk
 from caisse.streaming.sources import parquet_stream
 
 
@@ -74,3 +76,45 @@ def test_sensor_records_newest_first_with_replays(spark, sf0001):
     _same(spark.read.parquet(bad).select(*sensor_ops.QUARANTINE_COLUMNS), sensor_ops.sensor_quarantine(messages))
     _run(lambda: alerts.start_low_stock_alerts(parquet_stream(spark, landing, MESSAGES_CAPTEURS), log, checkpoints[1]))
     _same(alerts.standing_alerts(spark.read.parquet(log)), stock.low_stock_alerts(sensor_ops.stock_events(events)))
+
+
+def test_sends_newest_first_count_once(spark, sf0001):
+    envois = read_table(spark, sf0001, "envois")
+    landing = _newest_first(spark, envois, "envoye_le")
+    root, checkpoint = fresh_path(spark, "throughput"), fresh_path(spark, "ckpt")
+    query = live.start_throughput(parquet_stream(spark, landing, ENVOIS), root, checkpoint)
+    query.awaitTermination()
+    metrics = [p.observedMetrics["log_lines"] for p in query.recentProgress if p.numInputRows]
+    assert len(metrics) == 4 and sum(m.n_lines for m in metrics) > envois.count() and metrics[0].n_ok_lines > 0
+    live.start_throughput(parquet_stream(spark, landing, ENVOIS), root, checkpoint).awaitTermination()
+    _same(live.live_throughput(spark, root), sendlog.throughput(envois))
+
+
+def test_events_keep_the_dimensions_of_the_first_start(spark, sf0001):
+    dims = {n: read_table(spark, sf0001, n) for n in ("client", "magasin", "produit", "capteur", "camera")}
+    changed = dims | {"client": dims["client"].where("client_id % 2 = 0"),
+                      "produit": dims["produit"].withColumn("prix", F.col("prix") + 1).where("produit_id % 3 > 0")}
+    ticks = spark.range(400).select(F.col("id").alias("tick_id"), F.timestamp_seconds(F.col("id") + 1_760_000_000).alias("at"))
+    landing = _landing(spark, ticks.where("tick_id >= 200"))
+    sink, checkpoint = parquet_sink(fresh_path(spark, "messages")), fresh_path(spark, "ckpt")
+    events.stream_events(parquet_stream(spark, landing, TICKS), dims, sink, checkpoint).awaitTermination()
+    ticks.where("tick_id < 200").coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):
+        events.stream_events(parquet_stream(spark, landing, TICKS), changed, sink, checkpoint).awaitTermination()
+    _same(read_published(spark, sink), generators.event_messages(
+        generators.generate_purchases(ticks, dims["client"], dims["magasin"], dims["produit"]),
+        generators.generate_stock_events(ticks, dims["capteur"], dims["produit"], dims["magasin"]),
+        generators.generate_footfall_events(ticks, dims["camera"])))
+
+
+def test_an_epoch_that_runs_again_replaces_its_messages(spark):
+    sink = parquet_sink(fresh_path(spark, "messages"))
+    messages = spark.range(5).selectExpr("'t' as topic", "cast(null as binary) as key", "cast(string(id) as binary) as value")
+    for epoch_id in (0, 1, 1):
+        publish(messages, sink, epoch_id=epoch_id)
+    assert read_published(spark, sink).count() == 10
+
+
+def test_a_snapshot_is_computed_once(spark):
+    kept = snapshot(spark.range(3).select(F.uuid().alias("drawn")), "lookup")
+    assert kept.collect() == kept.collect()
