@@ -1,4 +1,4 @@
-"""Message encoders: JSON records, message keys and Python dict text."""
+"""Message encoders: JSON records, message keys and Python dict text, which is also read back."""
 
 from __future__ import annotations
 
@@ -44,3 +44,40 @@ def dict_text(fields: list[tuple[str, Column, str]]) -> Column:
         parts.append(F.lit(("" if i == 0 else ", ") + f"'{name}': "))
         parts.append(py_int(col) if kind == "int" else py_text(col))
     return F.concat(F.lit("{"), *parts, F.lit("}"))
+
+
+# A value in dict text: None, a number, or text in single or double quotes with backslash escapes.
+_PY_VALUES = {"bigint": r"(None|-?[0-9]+)",
+              "string": r"""(None|'[^'\\]*+(?:\\[\s\S][^'\\]*+)*+'|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+")"""}
+
+
+def py_text_value(shown: Column) -> Column:
+    """The text that :func:`py_text` shows; ``None`` without quotes is NULL.
+
+    JSON has the same escapes, except for quotes and two-digit codes.  Those are rewritten
+    between the escaped backslashes, so that the text can be read as a JSON string.
+    """
+    def rewritten(part: Column) -> Column:
+        for shown_quote, quote in (("\\'", "'"), ('\\"', '"'), ('"', '\\"')):
+            part = F.replace(part, F.lit(shown_quote), F.lit(quote))
+        return F.regexp_replace(part, r"\\x([0-9a-f]{2})", r"\\u00$1")
+
+    body = F.substring(shown, F.lit(2), F.length(shown) - 2)
+    parts = F.transform(F.split(body, r"\\\\"), rewritten)
+    record = F.concat(F.lit('{"text":"'), F.array_join(parts, "\\\\"), F.lit('"}'))
+    return F.when(shown != "None", F.from_json(record, "text string", {"allowUnquotedControlChars": "true"})["text"])
+
+
+def dict_fields(text: Column, fields: list[tuple[str, str]]) -> list[Column]:
+    """The columns of a flat dict text with these ``(name, type)`` fields in order; types are bigint and string.
+
+    The whole text must have this form.  What looks like a field inside a quoted value
+    belongs to that value.
+    """
+    pattern = r"^\{" + ", ".join(f"'{name}': {_PY_VALUES[kind]}" for name, kind in fields) + r"\}$"
+    columns = []
+    for place, (name, kind) in enumerate(fields, 1):
+        shown = F.nullif(F.regexp_extract(text, pattern, place), F.lit(""))
+        value = py_text_value(shown) if kind == "string" else shown.try_cast(kind)
+        columns.append(value.alias(name))
+    return columns

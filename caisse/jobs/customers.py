@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caisse.jobs.purchases import landed_purchases
 from caisse.operators import customers
+from caisse.session import table_path
+from caisse.sources.files import snapshot
 from caisse.sources.tables import read_table
+from caisse.sources.versioned import publish_version, read_current
 
 
 def customer_spend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,3 +46,17 @@ def customer_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame
 def customer_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers by gender code and age band."""
     return customers.customer_demographics(read_table(spark, base_dir, "client"))
+
+
+def customer_master_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one master record per person and the lookup from every customer id to its person.
+
+    Both tables appear together as one version.  Returns the master records read back.
+    """
+    client = read_table(spark, base_dir, "client")
+    root = table_path(spark, "customer_master", base_dir)
+    lookup = snapshot(customers.person_lookup(client), "person-lookup")
+    spend = customers.customer_spend_summary(landed_purchases(spark, base_dir))
+    publish_version(spark, root, {"person_lookup": lookup,
+                                  "customers": customers.customer_master_records(client, lookup, spend)})
+    return read_current(spark, root, "customers")

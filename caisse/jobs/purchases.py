@@ -46,3 +46,10 @@ def purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = ops.purchase_lines(landed_purchases(spark, base_dir))
     overwrite_partitions(lines.withColumn("jour", F.to_date("achat_le")), target, ["jour"])
     return spark.read.parquet(target).select(*LINE_COLUMNS)
+
+
+def repair_quarantined_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the purchases that can be recovered from quarantine to a table of their own; return it read back."""
+    target = table_path(spark, "repaired_purchases", base_dir)
+    overwrite_table(ops.repaired_purchases(read_table(spark, base_dir, "achat")), target)
+    return spark.read.parquet(target)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caisse.functions.encode import dict_text
+from caisse.functions.encode import dict_fields, dict_text
 from caisse.functions.text import email_norm
 from caisse.plans.ranking import number_rows
 
@@ -44,22 +44,30 @@ def contact_history(contacts: DataFrame) -> DataFrame:
     Rows are ordered per customer by write time, batch, e-mail and name
     (NULLs last); a row whose values differ from the previous row's (NULL
     equal to NULL) starts a version, otherwise it confirms the current one.
+
+    Rows are ordered inside each day only.  The days of a customer are linked by
+    their last rows and their numbers of versions, one row per customer and day.
     """
-    rows = contact_rows(contacts).withColumn("email_norm", email_norm(F.col("email")))
-    order = Window.partitionBy("client_id").orderBy(
-        "ecrit_le", "lot_id", F.asc_nulls_last("email"), F.asc_nulls_last("name"))
-    prev_e = F.lag("email_norm").over(order)
-    prev_n = F.lag("name").over(order)
-    first = F.row_number().over(order) == 1
-    marked = rows.withColumn(
-        "_starts", first | ~(F.col("email_norm").eqNullSafe(prev_e) & F.col("name").eqNullSafe(prev_n)))
-    starts = marked.where("_starts")
-    versions = Window.partitionBy("client_id").orderBy("ecrit_le", "lot_id", F.asc_nulls_last("email"),
-                                                       F.asc_nulls_last("name"))
-    numbered = starts.select(
-        "client_id", F.row_number().over(versions).cast("int").alias("version"), "email_norm", "name",
-        F.col("ecrit_le").alias("valid_from"), F.lead("ecrit_le").over(versions).alias("valid_to"))
-    return numbered.withColumn("is_current", F.col("valid_to").isNull())
+    rows = contact_rows(contacts).select(
+        "client_id", F.to_date("ecrit_le").alias("day"), email_norm(F.col("email")).alias("email_norm"), "name", "ecrit_le",
+        F.struct("ecrit_le", "lot_id", F.col("email").isNull(), "email", F.col("name").isNull(), "name").alias("place"))
+    inside = Window.partitionBy("client_id", "day").orderBy("place")
+    by_day = Window.partitionBy("client_id").orderBy("day")
+    shown = F.struct("email_norm", "name")
+    last = (rows.groupBy("client_id", "day").agg(F.max_by(shown, "place").alias("last"))
+            .select("client_id", "day", F.lag("last").over(by_day).alias("yesterday")))
+    before = F.coalesce(F.lag(shown).over(inside), F.col("yesterday"))
+    starts = (rows.join(last, ["client_id", "day"]).withColumn("before", before)
+              .where(F.col("before").isNull() | ~(F.col("email_norm").eqNullSafe(F.col("before.email_norm"))
+                                                  & F.col("name").eqNullSafe(F.col("before.name")))))
+    linked = (starts.groupBy("client_id", "day").agg(F.count(F.lit(1)).alias("n"), F.min("ecrit_le").alias("first"))
+              .select("client_id", "day", F.lead("first").over(by_day).alias("next"),
+                      F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier")))
+    valid_to = F.coalesce(F.lead("ecrit_le").over(inside), F.col("next"))
+    return (starts.join(linked, ["client_id", "day"])
+            .select("client_id", (F.row_number().over(inside) + F.col("earlier")).cast("int").alias("version"),
+                    "email_norm", "name", F.col("ecrit_le").alias("valid_from"), valid_to.alias("valid_to"))
+            .withColumn("is_current", F.col("valid_to").isNull()))
 
 
 def encode_contacts(contacts: DataFrame) -> DataFrame:
@@ -81,3 +89,12 @@ def assign_contact_keys(contacts: DataFrame, start: int = 1) -> DataFrame:
     order = [F.asc_nulls_first(c) for c in ("lot_id", "client_id", "email", "name", "ecrit_le")]
     keyed = number_rows(contacts, order, "contact_key", start)
     return keyed.select("contact_key", "client_id", "email", "name", "lot_id", "ecrit_le")
+
+
+def decode_contact_messages(messages: DataFrame) -> DataFrame:
+    """Contact rows read back from the dict text of contact messages, one per message.
+
+    A value that is no such text gives a row of nulls.
+    """
+    return messages.select(*dict_fields(F.col("value").cast("string"), [
+        ("client_id", "bigint"), ("email", "string"), ("name", "string")]))

@@ -138,6 +138,32 @@ def customer_duplicate_clusters(client: DataFrame) -> DataFrame:
             .select("client_id", "cluster_id", "cluster_size"))
 
 
+def person_lookup(client: DataFrame) -> DataFrame:
+    """``(client_id, person_id)`` for every customer: the smallest id among the records of the same person."""
+    clusters = customer_duplicate_clusters(client).select("client_id", "cluster_id")
+    return (client.select("client_id").join(clusters, "client_id", "left")
+            .select("client_id", F.coalesce("cluster_id", "client_id").alias("person_id")))
+
+
+def customer_master_records(client: DataFrame, lookup: DataFrame, spend: DataFrame) -> DataFrame:
+    """One record per person of ``lookup``, merged from their customer records, with all their purchases.
+
+    Each field is the newest one that is filled, so fields can come from different
+    records; the greatest ``client_id`` is the newest.  ``spend`` is a spend summary per
+    customer; its customers without a record are left out.
+    """
+    def newest(field: str):
+        return F.max_by(field, F.when(F.col(field).isNotNull(), F.col("client_id"))).alias(field)
+
+    records = (client.withColumn("email_norm", email_norm(F.col("email"))).join(lookup, "client_id")
+               .join(spend.select("client_id", "n_purchases", "spend"), "client_id", "left"))
+    return records.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        *[newest(c) for c in ("nom", "prenom", "email_norm", "date_naissance", "sexe", "ville")],
+        F.coalesce(F.sum("n_purchases"), F.lit(0)).alias("n_purchases"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(38,2)").alias("spend"))
+
+
 def age_years(birth, as_of: dt.date):
     """Whole years from ``birth`` to ``as_of`` (one less before the birthday in that year)."""
     d = F.lit(as_of)

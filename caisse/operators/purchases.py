@@ -24,8 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caisse.functions.baskets import lines_total
 from caisse.functions.money import line_amount
-from caisse.functions.timefmt import parse_iso_utc
+from caisse.functions.timefmt import iso_timestamp, parse_iso_utc
 
 # Every field of a landed record except the receipt time: equal payloads are one purchase.
 PAYLOAD = ["cle", "client_id", "magasin_id", "date_achat", "montant_total", "mode_paiement",
@@ -113,13 +114,14 @@ def clean_purchases(achat: DataFrame) -> DataFrame:
     )
 
 
-def purchase_lines(purchases: DataFrame) -> DataFrame:
+def purchase_lines(purchases: DataFrame, *carried: str) -> DataFrame:
     """One row per line of each purchase, in order (position 1, 2, ...), with its exact amount.
 
     A product listed twice gives two rows; quantities of 0 or below are kept.
+    ``carried`` names further purchase columns that each line keeps.
     Narrow transformation: no shuffle.
     """
-    exploded = purchases.select("purchase_id", "client_id", "magasin_id", "achat_le",
+    exploded = purchases.select("purchase_id", "client_id", "magasin_id", "achat_le", *carried,
                                 F.posexplode("details").alias("pos", "line"))
     return exploded.select(
         "purchase_id",
@@ -129,9 +131,45 @@ def purchase_lines(purchases: DataFrame) -> DataFrame:
         F.col("line.quantite").alias("quantite"),
         F.col("line.prix_unitaire").alias("prix_unitaire"),
         line_amount(F.col("line.prix_unitaire"), F.col("line.quantite")).alias("montant_ligne"),
+        *carried,
     )
 
 
 def sold_lines(purchases: DataFrame) -> DataFrame:
     """Lines that count as sales: quantity above zero."""
     return purchase_lines(purchases).where(F.col("quantite") > 0)
+
+
+def repaired_purchases(achat: DataFrame) -> DataFrame:
+    """Purchases recovered from rejected records that lack only a readable time or a total.
+
+    The producer's second clock (``metadata.timestamp``) stands in for a time that is
+    missing or unreadable, the sum of all lines for a missing total.  A record is
+    recovered if it then passes every check.  Copies are merged as in
+    :func:`clean_purchases`.  A record that is a known purchase but for the repaired
+    fields, a damaged copy, gives no row.
+    """
+    rest = PAYLOAD + ["sent_date", "sent_total"]  # the rest of a record, with the two fields aside
+    aside = achat.withColumns({"sent_date": F.col("date_achat"), "sent_total": F.col("montant_total")})
+    bad_time, no_total = parse_iso_utc(F.col("date_achat")).isNull(), F.col("montant_total").isNull()
+    clock = F.timestamp_micros((F.col("metadata.timestamp") * 1_000_000).cast("bigint"))
+    repaired = (aside.where(rejection_reason().isNotNull() & (bad_time | no_total))
+                .withColumns({"time_repaired": bad_time, "total_repaired": no_total})
+                .withColumns({"date_achat": F.when(bad_time, iso_timestamp(clock)).otherwise(F.col("date_achat")),
+                              "montant_total": F.when(no_total, lines_total(F.col("details"))).otherwise(F.col("montant_total"))})
+                .where(rejection_reason().isNull())
+                .groupBy(*rest, "time_repaired", "total_repaired").agg(F.min("recu_le").alias("recu_le")))
+
+    def keyed(records: DataFrame) -> DataFrame:
+        blank = {"date_achat": F.lit(None).cast("string"), "montant_total": F.lit(None).cast("decimal(18,2)")}
+        return records.withColumns(blank).withColumn("same", purchase_id())
+
+    known = keyed(aside.where(rejection_reason().isNull())).select(
+        F.col("same").alias("known"), F.col("sent_date").alias("known_date"), F.col("sent_total").alias("known_total"))
+    recovered = repaired.withColumns({"achat_le": parse_iso_utc(F.col("date_achat")), "total": F.col("montant_total")})
+    is_known = ((F.col("same") == F.col("known"))
+                & (F.col("time_repaired") | (F.col("sent_date") == F.col("known_date")))
+                & (F.col("total_repaired") | (F.col("sent_total") == F.col("known_total"))))
+    return keyed(recovered).join(known, is_known, "left_anti").select(
+        "client_id", "magasin_id", "achat_le", F.col("total").alias("montant_total"), "mode_paiement", "details",
+        "recu_le", "time_repaired", "total_repaired")

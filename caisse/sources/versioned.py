@@ -32,14 +32,18 @@ def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     return version
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed version under ``root``, or None."""
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """All committed versions under ``root``, oldest first."""
     hpath, fs = _fs(spark, f"{root}/_committed")
     if not fs.exists(hpath):
-        return None
+        return []
     names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    names = [n for n in names if not n.startswith(".") and not n.startswith("_")]
-    return max(names) if names else None
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version under ``root``, or None."""
+    return (committed_versions(spark, root) or [None])[-1]
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame | None:

@@ -9,12 +9,13 @@ from caisse.jobs import storage as storage_jobs
 from caisse.operators import contacts as contact_ops, messages as message_ops
 from caisse.schemas import ACHAT
 from caisse.sources.slices import read_slices, slice_predicates
-from caisse.sources.versioned import current_version, publish_version, read_current
+from caisse.sources.tables import read_table
+from caisse.sources.versioned import committed_versions, current_version, publish_version, read_current
 from caisse.session import fresh_path
 from tests.helpers import assert_same
 
 JOBS = [(contact_jobs, "latest_contacts"), (contact_jobs, "contact_history"),
-        (contact_jobs, "encode_contacts_dict_text"), (contact_jobs, "assign_keys"),
+        (contact_jobs, "encode_contacts_dict_text"), (contact_jobs, "decode_contact_messages"), (contact_jobs, "assign_keys"),
         (message_jobs, "decode_purchase_messages"), (storage_jobs, "publish_dimension_version"),
         (storage_jobs, "parallel_table_scan"), (storage_jobs, "archive_events_by_day")]
 
@@ -36,8 +37,38 @@ def test_dict_text_quoting(spark):
     assert got == want
 
 
+def test_dict_text_is_read_back(spark):
+    # made-up contact rows: anything that Python may show, and values that look like fields
+    rows = [(3, None, "D'Arc"), (None, "None", ""), (0, "a\\b\\\\", 'say "hi"'), (-1, "tab\t\\t", "both ' and \""),
+            (7, "new\nline\\", "E\u0301lodie \xa0\x07\u2028"), (8, "', 'name': 'x'}", "{'email': None, \"name\": 1}"),
+            (9, "\\'\\\"" * 9000, "x" * 30000 + "\\x41")]
+    shown = [(repr({"client_id": a, "email": b, "name": c}),) for a, b, c in rows]
+    got = contact_ops.decode_contact_messages(spark.createDataFrame(shown, "value string")).collect()
+    assert [tuple(r) for r in got] == rows
+    bad = spark.createDataFrame([("{'client_id': 1}",), (None,), ("",)], "value string")
+    assert [tuple(r) for r in contact_ops.decode_contact_messages(bad).collect()] == [(None, None, None)] * 3
+
+
+def test_batches_one_by_one_give_the_same_history(spark, odd, monkeypatch):
+    contacts = read_table(spark, odd, "contacts")
+    lots = [r[0] for r in contacts.select("lot_id").distinct().orderBy("lot_id").collect()]
+    parts = [lots[2:], lots[:1], lots[1:2]]  # late batches come after newer ones
+    monkeypatch.setattr(contact_jobs, "LOADS", 2)
+    root = fresh_path(spark, "history")
+    for n in range(1, 4):
+        loaded = contacts.where(F.col("lot_id").isin(sum(parts[:n], [])))
+        for _ in range(2):  # the second time there is nothing to do
+            contact_jobs.merge_contact_history(loaded, root)
+        assert len(committed_versions(spark, root)) == n
+        got, want = contact_jobs.current_history(spark, root), contact_ops.contact_history(loaded)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and want.count() > 0
+        if n == 2:
+            written = spark.read.parquet(f"{root}/{committed_versions(spark, root)[-1]}/history")
+            batch = contacts.where(F.col("lot_id").isin(parts[1]))
+            assert written.join(batch, "client_id", "left_anti").count() == 0
+
+
 def test_purchase_messages_round_trip(spark, odd):
-    from caisse.sources.tables import read_table
     achat = read_table(spark, odd, "achat")
     msgs = message_ops.purchase_messages(achat)
     back = message_ops.decode_purchase_messages(msgs).drop("cle")
@@ -57,7 +88,6 @@ def test_key_zero_and_null(spark):
 
 def test_route_events_counts_per_topic(spark, sf0001):
     out = message_jobs.route_events(spark, sf0001)
-    from caisse.sources.tables import read_table
     counts = {r.topic: r["count"] for r in out.groupBy("topic").count().collect()}
     sensors = {r.topic: r["count"] for r in read_table(spark, sf0001, "messages_capteurs").groupBy("topic").count().collect()}
     assert counts == {"transactions": read_table(spark, sf0001, "achat").count(), **sensors}
