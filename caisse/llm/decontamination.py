@@ -83,7 +83,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     (-F.col("b.item_start")).alias("item_start"), "b.matched_words"))
 
 
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The ``doc_id`` of documents that repeat a benchmark passage, once each."""
+    return broadcast_if_small(find_overlaps(docs, benchmark).select("doc_id").distinct())
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that repeat no benchmark passage, with all their columns."""
-    found = find_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(contaminated(docs, benchmark), "doc_id", "left_anti").select(*docs.columns)

@@ -15,6 +15,7 @@ texts are split into blocks, and each pair of blocks is a unit of work of its ow
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caisse.llm.batches import blocks, group_starts, in_small_batches, mix, whole_groups, windows
-from caisse.llm.sizes import broadcast_if_small
+from caisse.llm.sizes import broadcast_if_small, stored
 from caisse.plans.graph import components_of_pairs
 from caisse.session import fresh_path
 
@@ -200,6 +201,16 @@ def _common(rows: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
+def _near(texts: pa.Array) -> np.ndarray:
+    """Which of these texts are similar to each other, as a matrix."""
+    rows, hashes, _, _ = shingles(next(blocks(texts, 1 << 62)))
+    common = _common(rows, hashes, len(texts)).astype(np.int64)
+    size = np.diag(common)
+    near = common >= SIMILARITY * (size[:, None] + size - common) - 1e-9
+    np.fill_diagonal(near, False)
+    return near
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact similarity of all pairs of a unit: the links of each text and its smallest linked text."""
     for batch in whole_groups(batches, "unit"):
@@ -211,31 +222,38 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = last - first
             if n < 2:
                 continue
-            block = next(blocks(batch.column(4).slice(first, n), 1 << 62))
-            rows, hashes, _, _ = shingles(block)
-            common = _common(rows, hashes, n).astype(np.int64)
-            size = np.diag(common)
-            union = size[:, None] + size - common
-            near = common >= SIMILARITY * union - 1e-9
             here = side[first:last]
-            near &= (here[:, None] != here) | (here[:, None] == 0)
-            np.fill_diagonal(near, False)
+            near = _near(batch.column(4).slice(first, n)) & ((here[:, None] != here) | (here[:, None] == 0))
             links[first:last] = near @ copies[first:last]
             label = _linked(n, *np.nonzero(near))
             labels[first:last] = ids[first:last][label]
         yield pa.record_batch([pa.array(ids), pa.array(links), pa.array(labels)], ["text_id", "links", "linked_to"])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_id``, ``class_id`` and ``n_links``.
+def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of each unit, in order, that are similar to none kept before.
 
-    Two documents are linked when their sets of five-word shingles have a Jaccard
-    similarity of 0.8 or more.  ``text_id`` is the smallest id with the same words,
-    ``class_id`` the smallest id that links lead to, and ``n_links`` the number of
-    other documents linked to this one.  Texts without words are linked to none.
-    ``doc_id`` is an integer; rows with a null id are left out, repeated rows count
-    as documents of their own.
+    Rows marked ``settled`` come first: they were kept earlier and are not returned.
     """
+    for batch in whole_groups(batches, "unit"):
+        edges = np.append(group_starts(batch.column(0).to_numpy()), batch.num_rows).tolist()
+        settled, kept = batch.column(1).to_numpy(zero_copy_only=False), []
+        for first, last in zip(edges, edges[1:]):
+            old = int(settled[first:last].sum())
+            near = _near(batch.column(4).slice(first, last - first)) if last - first > 1 else np.zeros((1, 1), bool)
+            if old:
+                kept.extend((np.flatnonzero(~near[old:, :old].any(1)) + first + old).tolist())
+                continue
+            taken: list[int] = []
+            for k in range(last - first):
+                if not near[k, taken].any():
+                    taken.append(k)
+            kept.extend(first + k for k in taken)
+        yield pa.record_batch([batch.column(3).take(pa.array(kept, pa.int64()))], ["text_id"])
+
+
+def _candidate_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Signed documents, classes of equal words, and the groups that texts with similar signatures form."""
     spark = docs.sparkSession
     path = fresh_path(spark, "signatures")
     sign_texts(docs.where(F.col("doc_id").isNotNull())).write.parquet(path)
@@ -253,7 +271,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   .repartition("unit").sortWithinPartitions("unit"))
     groups = components_of_pairs(candidates.mapInArrow(_prune, "a bigint, b bigint"), "a", "b",
                                  "text_id", "group_id").checkpoint()
+    return signed, classes, groups
 
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, ``text_id``, ``class_id`` and ``n_links``.
+
+    Two documents are linked when their sets of five-word shingles have a Jaccard
+    similarity of 0.8 or more.  ``text_id`` is the smallest id with the same words,
+    ``class_id`` the smallest id that links lead to, and ``n_links`` the number of
+    other documents linked to this one.  Texts without words are linked to none.
+    ``doc_id`` is an integer; rows with a null id are left out, repeated rows count
+    as documents of their own.
+    """
+    signed, classes, groups = _candidate_groups(docs)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     members = broadcast_if_small(groups.join(sizes, "group_id").join(classes, "text_id"))
     whole = (docs.select(F.col("doc_id").alias("text_id"), "text").join(members, "text_id")
@@ -272,13 +303,63 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Documents that are the smallest id of their class, with all their columns.
+def _apart(texts: DataFrame) -> DataFrame:
+    """``text_id`` of a selection of ``texts`` (``group_id, text_id, later, text``).
+
+    No two selected texts are similar, and every other text is similar to a selected one.
 
-    Of rows that repeat both id and text, one is kept.  Rows with a null id all stay.
+    A group of up to ``BLOCK`` texts is settled in one task.  Of a larger one, a first
+    block is settled; its other texts are compared with what that block keeps, and
+    those similar to none go through the same again.
+    """
+    left, selected, number = stored(texts, "similar-texts"), [], 0
+    while not selected or not left.isEmpty():
+        number += 1
+        sizes = (left.groupBy("group_id", "later").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("group_id").agg(F.sum("n").alias("size"), F.min(F.struct("later", "n")).alias("head")))
+        place = F.xxhash64("text_id", F.lit(number))
+        head = ((F.col("later") == F.col("head.later"))
+                & (F.pmod(place, F.ceil(F.col("head.n") / BLOCK)) == 0))
+        dealt = left.join(sizes, "group_id").withColumn("first", head).withColumn(
+            "unit", F.xxhash64("group_id", F.pmod(F.xxhash64(place), F.ceil(F.col("size") / BLOCK))))
+        columns = ["unit", "settled", "later", "text_id", "text"]
+
+        def kept(rows: DataFrame) -> DataFrame:
+            ordered = rows.select(*columns).repartition("unit").sortWithinPartitions(
+                "unit", F.desc("settled"), "later", "text_id")
+            return ordered.mapInArrow(_keep, "text_id bigint")
+
+        firsts = dealt.where("first").withColumn("settled", F.lit(False)).withColumn("unit", F.col("group_id"))
+        selected.append(stored(kept(firsts), "kept-texts"))
+        others = dealt.where("not first").withColumn("settled", F.lit(False))
+        if others.isEmpty():
+            break
+        units = others.select("group_id", "unit").distinct()
+        known = (left.join(selected[-1], "text_id").join(units, "group_id").withColumn("settled", F.lit(True)))
+        left = stored(left.join(kept(known.select(*columns).unionByName(others.select(*columns))), "text_id"), "similar-texts")
+    return reduce(DataFrame.union, selected)
+
+
+def one_of_each_group(docs: DataFrame, later: DataFrame | None = None) -> DataFrame:
+    """Documents without near copies of others, with all their columns.
+
+    A document goes only if it is similar to one that stays, and no two that stay are
+    similar.  Smaller ids stay first; documents whose ``doc_id`` is in ``later`` stay only
+    if no other one does instead.  Of rows that repeat both id and text, one is kept.
+    Rows with a null id all stay.
     """
-    ids = near_duplicates(docs).groupBy("doc_id").agg(
-        F.max(F.col("doc_id") != F.col("class_id")).alias("copy"), F.count(F.lit(1)).alias("rows"))
+    signed, classes, groups = _candidate_groups(docs)
+    grouped = broadcast_if_small(groups)
+    texts = docs.select(F.col("doc_id").alias("text_id"), "text").join(grouped, "text_id").dropDuplicates(["text_id"])
+    if later is None:
+        texts = texts.withColumn("later", F.lit(False))
+    else:
+        marked = later.select(F.col("doc_id").alias("text_id"), F.lit(True).alias("later")).distinct()
+        texts = texts.join(marked, "text_id", "left").withColumn("later", F.coalesce("later", F.lit(False)))
+    gone = grouped.select("text_id").join(_apart(texts), "text_id", "left_anti").withColumn("gone", F.lit(True))
+    copy = F.coalesce(F.col("gone") | (F.col("doc_id") != F.col("text_id")), F.lit(False))
+    ids = (signed.select("doc_id", "high", "low").join(classes.join(gone, "text_id", "left"), ["high", "low"], "left")
+           .groupBy("doc_id").agg(F.max(copy).alias("copy"), F.count(F.lit(1)).alias("rows")))
     found = broadcast_if_small(ids.where(F.col("copy") | (F.col("rows") > 1)).select("doc_id", "copy"))
     kept = docs.join(found, "doc_id", "left_anti").select(*docs.columns)
     repeated = found.where(~F.col("copy")).select("doc_id")

@@ -14,6 +14,7 @@ among the pieces of their length.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from caisse.llm.batches import blocks, in_small_batches
 from caisse.llm.tokens import encoder
 from caisse.session import fresh_path
 
-#: Bin completions the search may try after the first full plan.
-SEARCH_STEPS = 4_000
+#: Bin completions that the search may try.
+SEARCH_STEPS = 10_000
 
 Plan = list[tuple[tuple[int, ...], int]]
 
@@ -59,82 +60,108 @@ def best_fit_decreasing(counts: np.ndarray) -> Plan:
     return plan
 
 
-def undominated_fillings(left: np.ndarray, room: int, most: int = 4) -> list[tuple[int, ...]]:
-    """Fillings of ``room`` by up to three pieces that no other one dominates, fullest first.
+def fewest_sequences(counts: np.ndarray) -> int:
+    """A lower bound: pieces over half the capacity can't share a sequence, and the rest must fit beside them."""
+    capacity = len(counts) - 1
+    lengths, half = np.arange(capacity + 1), capacity // 2
+    number, tokens = np.cumsum(counts), np.cumsum(counts * lengths)
+    least = np.arange(half + 1)  # shorter pieces are left out
+    beside = number[capacity - least] - number[half]
+    room = capacity * beside - (tokens[capacity - least] - tokens[half])
+    short = tokens[half] - np.append(0, tokens)[least]
+    return int((number[-1] - number[half] + np.maximum(0, -(-(short - room) // capacity))).max())
+
 
-    A filling is dominated when its pieces fit into the places of another's
-    pieces: one piece dominates all pairs that are no longer than it.
+def fillings(left: np.ndarray, room: int, spare: int) -> Iterator[tuple[tuple[int, ...], bool]]:
+    """All fillings of ``room`` that leave at most ``spare`` of it unused, fullest first, longer pieces first.
+
+    The flag tells that another filling dominates it: a piece in stock fits into the
+    unused room, or in place of one or two pieces of the filling that are no longer.
     """
-    fits = _largest_at_most(left)
-    one = int(fits[room])
-    if not one:
-        return [()]
-    found = {one: (one,)}
-    if one < room:
-        first = np.flatnonzero(left[:one + 1])
-        first = first[first > 0]
-        second = fits[np.minimum(room - first, first)]
-        second = np.where((second == first) & (left[first] < 2), fits[np.maximum(second - 1, 0)], second)
-        pairs = first + second
-        for k in np.argsort(-pairs, kind="stable")[:most]:
-            if second[k] and pairs[k] > one:
-                found.setdefault(int(pairs[k]), (int(first[k]), int(second[k])))
-        best = max(found)
-        if best < room:
-            rest = room - first - second
-            third = fits[np.minimum(rest, np.maximum(second, 0))]
-            taken = (third == second).astype(int) + (third == first)
-            third = np.where((third > 0) & (left[third] <= taken), 0, third)
-            triples = pairs + third
-            for k in np.argsort(-triples, kind="stable")[:most]:
-                if third[k] and triples[k] > best:
-                    found.setdefault(int(triples[k]), (int(first[k]), int(second[k]), int(third[k])))
-    return [found[total] for total in sorted(found, reverse=True)][:most]
+    lengths = [n for n in np.flatnonzero(left[:room + 1])[::-1].tolist() if n]
+    most = [min(int(left[n]), room // n) for n in lengths]
+    sums = [1]  # bit t: some of the shorter pieces add up to t
+    for length, times in zip(reversed(lengths), reversed(most)):
+        reach = sums[-1]
+        for _ in range(times):
+            reach |= reach << length
+        sums.append(reach & ((2 << room) - 1))
+    sums.reverse()
+
+    def exact(at: int, total: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+            return
+        while sums[at] >> total & 1:
+            length = lengths[at]
+            at += 1
+            for times in range(min(most[at - 1], total // length), 0, -1):
+                if sums[at] >> (total - times * length) & 1:
+                    for tail in exact(at, total - times * length):
+                        yield (length,) * times + tail
+
+    def dominated(filling: tuple[int, ...], unused: int) -> bool:
+        used = Counter(filling)
+        pairs = {a + b for a in used for b in used if a != b or used[a] > 1}
+        free = [n for n, times in zip(lengths, most) if times > used[n]]
+        return any(any(part < n <= part + unused for part in (0, *used)) or any(part <= n <= part + unused for part in pairs)
+                   for n in free)
+
+    for total in range(room, max(room - spare, 0) - 1, -1):
+        if sums[0] >> total & 1:
+            for filling in exact(0, total):
+                yield filling, dominated(filling, room - total)
 
 
 def complete_bins(counts: np.ndarray, steps: int = SEARCH_STEPS) -> Plan:
-    """A plan ``[(lengths of one sequence, number of such sequences)]`` for ``counts[length]`` pieces."""
+    """A plan ``[(lengths of one sequence, number of such sequences)]`` for ``counts[length]`` pieces.
+
+    The search ends when the plan reaches the lower bound, when no better one exists,
+    or after ``steps`` fillings.
+    """
     capacity = len(counts) - 1
     total = int((counts * np.arange(capacity + 1)).sum())
     best = best_fit_decreasing(counts)
-    fewest = sum(times for _, times in best)
-    least = -(-total // capacity)
-    # Depth first; each frame holds the stock, the unused room so far and the fillings still to try.
+    fewest, least = sum(times for _, times in best), fewest_sequences(counts)
+
+    def completions(left: np.ndarray, spare: int) -> Iterator[tuple[tuple[int, ...], int]]:
+        """Sequences with the longest piece left, as often as the stock allows and once."""
+        longest = int(np.flatnonzero(left)[-1])
+        rest = left.copy()
+        rest[longest] -= 1
+        for filling, dominated in fillings(rest, capacity - longest, spare):
+            lengths = (longest, *filling)
+            if dominated:
+                yield lengths, 0
+                continue
+            need = np.bincount(lengths, minlength=capacity + 1)
+            times = int((left[need > 0] // need[need > 0]).min())
+            yield lengths, times
+            if times > 1:
+                yield lengths, 1
+
     plan: Plan = []
-    stack: list[tuple[np.ndarray, int, Iterator[tuple[int, ...]], int]] = []
-    left, waste, full = counts.copy(), 0, False
-    tried = 0
-    while fewest > least:
-        allowed = (fewest - 1) * capacity - total
-        if waste <= allowed and left.any():
-            longest = int(np.flatnonzero(left)[-1])
-            rest = left.copy()
-            rest[longest] -= 1
-            stack.append((left, waste, iter(undominated_fillings(rest, capacity - longest)), longest))
-        elif waste <= allowed:
-            best, fewest, full = list(plan), sum(times for _, times in plan), True
-        while stack:
-            before, wasted, fillings, longest = stack[-1]
-            del plan[len(stack) - 1:]
-            filling = next(fillings, None)
-            if filling is not None:
-                break
+    allowed = (fewest - 1) * capacity - total  # unused room in a better plan
+    stack = [(counts, 0, completions(counts, allowed))] if fewest > least else []
+    while stack and fewest > least and steps > 0:
+        left, waste, options = stack[-1]
+        del plan[len(stack) - 1:]
+        option = next(options, None)
+        if option is None:
             stack.pop()
-        else:
-            break
-        tried += 1
-        if tried > steps and (full or tried > steps + 4 * capacity):
-            break
-        lengths = (longest, *filling)
-        need = np.bincount(lengths, minlength=capacity + 1)
-        times = int((before[need > 0] // need[need > 0]).min())
-        if times < 1:
-            left, waste = before, capacity * (fewest + 1)  # not enough pieces: try the next filling
-            plan.append((lengths, 0))
             continue
-        left = before - need * times
-        waste = wasted + (capacity - sum(lengths)) * times
-        plan.append((lengths, times))
+        steps -= 1
+        lengths, times = option
+        waste += (capacity - sum(lengths)) * times
+        if not times or waste > allowed:
+            continue
+        plan.append(option)
+        left = left - times * np.bincount(lengths, minlength=capacity + 1)
+        if left.any():
+            stack.append((left, waste, completions(left, allowed - waste)))
+        else:
+            best, fewest = list(plan), sum(times for _, times in plan)
+            allowed = (fewest - 1) * capacity - total
     return best
 
 

@@ -6,6 +6,7 @@ import re
 import pytest
 
 import corpus_pipeline
+from caisse.llm import near_duplicates as module
 from caisse.llm.decontamination import MASKS, drop_contaminated, find_overlaps
 from caisse.llm.line_dedup import drop_repeated_lines, within_edits
 from caisse.llm.near_duplicates import near_duplicates, one_of_each_group
@@ -35,6 +36,46 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
+def _assert_apart(sets, kept, firsts):
+    """No two kept texts are similar, every other one is similar to a kept one, and smallest ids stay."""
+    near = lambda a, b: a and b and 5 * len(a & b) >= 4 * len(a | b)
+    assert firsts <= kept
+    for i, a in enumerate(sets):
+        similar = [k for k in kept if k != i and near(a, sets[k])]
+        assert bool(similar) != (i in kept), i
+
+
+def _chain(n):
+    """Made-up texts of which each is similar to its neighbours only."""
+    return [" ".join(f"word{k}" for k in range(5 * i, 5 * i + 70)) for i in range(n)]
+
+
+@pytest.mark.parametrize("block", [256, 8])
+def test_a_chain_keeps_what_resembles_nothing_else(text_table, block, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", block)  # a small one stands for a group of thousands
+    texts = _chain(60) + _chain(3)
+    kept = {r.doc_id for r in one_of_each_group(text_table(texts)).collect()}
+    _assert_apart([_shingles(t) for t in texts], kept, {0} if block > 60 else set())
+    assert len(kept) >= 20
+    last = text_table(texts).where("doc_id in (0, 60)").select("doc_id")
+    if block > 60:
+        assert 1 in {r.doc_id for r in one_of_each_group(text_table(texts), later=last).collect()}
+
+
+def test_pipeline_keeps_lines_of_documents_that_leave(spark, text_table, tmp_path):
+    passage = " ".join(f"question{i}" for i in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    line = "a line that stands in two documents, of which the first one is dropped later"
+    own = " ".join(f"apple{i}" for i in range(30))
+    long = " ".join(f"river{i}" for i in range(300))
+    texts = [f"{passage}\n{line}", f"{own}\n{line}", f"{long} {passage}", long]  # the last two are near copies
+    docs = text_table(texts)
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.drop_near_duplicates,
+                  corpus_pipeline.remove_benchmark_passages):
+        docs = stage(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.text for r in docs.collect()} == {1: texts[1], 3: texts[3]}
+
+
 def test_near_duplicates_match_all_pairs(text_table, odd_texts):
     rng = random.Random(4)
     words = lambda n: [rng.choice("abcdefghijklmnop") * rng.randrange(1, 4) for _ in range(n)]
@@ -60,7 +101,7 @@ def test_near_duplicates_match_all_pairs(text_table, odd_texts):
     assert got == {i: (label[i], links[i]) for i in range(len(texts))}
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(label)
+    _assert_apart(sets, {r.doc_id for r in kept.collect()}, set(label))
     assert near_duplicates(text_table([])).count() == 0
 
 
@@ -130,12 +171,12 @@ def test_repeated_lines_match_all_pairs(text_table, odd_texts):
     assert drop_repeated_lines(copies, leave_share=0.5).where("n_removed > 0").count() == 0
 
 
-def test_pipeline_removes_shared_lines_from_short_documents(spark, text_table):
+def test_pipeline_removes_shared_lines_from_short_documents(spark, text_table, sf0001):
     shared = "these words stand at the end of every page of this site, whatever the page is about"
     pages = [" ".join(f"{name}{i}" for i in range(20)) for name in ("apple", "river", "stone")]
     copied = "\n".join(f"line {i} of a long page, " + " ".join(f"word{i}x{k}" for k in range(12)) for i in range(9))
     texts = [f"{page}\n{shared}" for page in pages] + [copied, copied.replace("word4x4", "changed")]
-    rows = corpus_pipeline.remove_repeated_lines(spark, text_table(texts), "").orderBy("doc_id").collect()
+    rows = corpus_pipeline.remove_repeated_lines(spark, text_table(texts), sf0001).orderBy("doc_id").collect()
     assert [r.text for r in rows] == [texts[0], *pages[1:], copied]
 
 

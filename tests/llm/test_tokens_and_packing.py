@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from caisse.llm.batches import blocks
-from caisse.llm.packing import complete_bins, pack_documents
+from caisse.llm.packing import best_fit_decreasing, complete_bins, fewest_sequences, pack_documents
 from caisse.llm.token_files import token_index, write_token_files
 from caisse.llm.tokens import Encoder
 from caisse.session import fresh_path
@@ -58,6 +58,56 @@ def test_search_improves_on_best_fit():
     assert sum(times for _, times in complete_bins(counts)) == 2
 
 
+def test_sequences_may_hold_any_number_of_pieces():
+    counts = np.zeros(2049, int)
+    counts[[512, 410, 307]] = 24_000, 12_000, 24_000
+    assert sum(times for _, times in complete_bins(counts)) == 12_000
+
+
+def _exhaustive(pieces, capacity):
+    """Fewest sequences, by trying every place for every piece."""
+    best, rooms = len(pieces), []
+
+    def place(k):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if k == len(pieces):
+            best = len(rooms)
+            return
+        for i in range(len(rooms)):
+            if rooms[i] >= pieces[k] and rooms[i] not in rooms[:i]:
+                rooms[i] -= pieces[k]
+                place(k + 1)
+                rooms[i] += pieces[k]
+        rooms.append(capacity - pieces[k])
+        place(k + 1)
+        rooms.pop()
+
+    place(0)
+    return best
+
+
+def test_small_plans_are_the_best_possible():
+    rng = np.random.default_rng(4)
+    for _ in range(1500):
+        capacity = int(rng.integers(5, 40))
+        kinds = rng.integers(1, capacity + 1, 5)
+        pieces = sorted((rng.choice(kinds, 9) if rng.random() < 0.5 else rng.integers(1, capacity // 2 + 2, 10)).tolist())[::-1]
+        counts = np.bincount(pieces, minlength=capacity + 1)
+        plan = complete_bins(counts)
+        placed = sum(times * np.bincount(lengths, minlength=capacity + 1) for lengths, times in plan)
+        assert (placed == counts).all() and all(sum(lengths) <= capacity for lengths, _ in plan)
+        best = _exhaustive(pieces, capacity)
+        assert fewest_sequences(counts) <= best == sum(times for _, times in plan)
+
+
+def test_a_long_search_ends():
+    counts = np.bincount(np.random.default_rng(7).integers(340, 900, 4000), minlength=2049)
+    plan = complete_bins(counts, steps=300)
+    assert sum(times for _, times in plan) <= sum(times for _, times in best_fit_decreasing(counts))
+
+
 def test_packed_pieces_are_gapless_and_whole(spark, text_table, odd_texts, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     texts = odd_texts + TEXTS
