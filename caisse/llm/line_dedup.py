@@ -227,62 +227,56 @@ def near_repeats(docs: DataFrame, owners: DataFrame) -> DataFrame:
             .repartition("unit").sortWithinPartitions("unit").mapInArrow(_later_lines, "line bigint").distinct())
 
 
-def _rebuild(leave_share: float):
+def _rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the listed lines of each text and those that the text itself repeats."""
-    def rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists, texts = batch.column(batch.num_columns - 1), batch.column(batch.num_columns - 2)
-            edges = lists.offsets.to_numpy()
-            listed = lists.values.to_numpy(zero_copy_only=False)
-            filled = lists.is_valid().to_numpy(zero_copy_only=False)
-            out, totals, removed = [], [], []
-            for block in blocks(texts):
-                rows, starts, ends = block.lines()
-                hashes = block.hashes(starts, ends).view(np.int64)
-                size = ends - starts
-                own = np.arange(block.first, block.last)
-                counts = np.where(filled[own], edges[own + 1] - edges[own], 0)
-                gone = np.concatenate([listed[edges[k]:edges[k + 1]] for k in own[counts > 0].tolist()] or [listed[:0]])
-                salt = lambda r: r.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                keys = mix(hashes.view(np.uint64) ^ salt(rows))
-                elsewhere = np.isin(keys, mix(gone.astype(np.int64).view(np.uint64)
-                                              ^ salt(np.repeat(np.arange(block.rows), counts))))
-                elsewhere &= size >= MIN_BYTES
-                share = (np.bincount(rows, size * elsewhere, block.rows)
-                         / np.maximum(np.bincount(rows, size, block.rows), 1))
-                order = np.argsort(keys, kind="stable")
-                again = np.ones(len(keys), bool)
-                again[order[group_starts(keys[order])]] = False
-                drop = (elsewhere & (share <= leave_share)[rows]) | (again & (size >= MIN_BYTES))
-                data = block.data.tobytes()
-                row_edges = np.searchsorted(rows, np.arange(block.rows + 1))
-                changed = np.bincount(rows, drop, block.rows) > 0
-                for k, (a, b) in enumerate(zip(row_edges[:-1].tolist(), row_edges[1:].tolist())):
-                    if changed[k]:
-                        out.append(b"\n".join(data[starts[i]:ends[i]] for i in range(a, b) if not drop[i]))
-                    else:
-                        out.append(data[block.offsets[k]:block.offsets[k + 1]])
-                totals.append(np.bincount(rows, minlength=block.rows))
-                removed.append(np.bincount(rows, drop, block.rows).astype(np.int64))
-            text = pa.array(out, pa.binary()).cast(pa.string())
-            whole = texts.is_valid()
-            yield pa.record_batch([
-                *batch.columns[:-2], pc.if_else(whole, text, pa.scalar(None, pa.string())),
-                pa.array(np.concatenate(totals or [[]]).astype(np.int64)),
-                pa.array(np.concatenate(removed or [[]]).astype(np.int64))],
-                [*batch.schema.names[:-2], "text", "n_lines", "n_removed"])
-    return rebuilt
-
-
-def drop_repeated_lines(docs: DataFrame, leave_share: float = 1.0) -> DataFrame:
+    for batch in batches:
+        lists, texts = batch.column(batch.num_columns - 1), batch.column(batch.num_columns - 2)
+        edges = lists.offsets.to_numpy()
+        listed = lists.values.to_numpy(zero_copy_only=False)
+        filled = lists.is_valid().to_numpy(zero_copy_only=False)
+        out, totals, removed = [], [], []
+        for block in blocks(texts):
+            rows, starts, ends = block.lines()
+            hashes = block.hashes(starts, ends).view(np.int64)
+            size = ends - starts
+            own = np.arange(block.first, block.last)
+            counts = np.where(filled[own], edges[own + 1] - edges[own], 0)
+            gone = np.concatenate([listed[edges[k]:edges[k + 1]] for k in own[counts > 0].tolist()] or [listed[:0]])
+            salt = lambda r: r.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            keys = mix(hashes.view(np.uint64) ^ salt(rows))
+            elsewhere = np.isin(keys, mix(gone.astype(np.int64).view(np.uint64)
+                                          ^ salt(np.repeat(np.arange(block.rows), counts))))
+            elsewhere &= size >= MIN_BYTES
+            order = np.argsort(keys, kind="stable")
+            again = np.ones(len(keys), bool)
+            again[order[group_starts(keys[order])]] = False
+            drop = elsewhere | (again & (size >= MIN_BYTES))
+            data = block.data.tobytes()
+            row_edges = np.searchsorted(rows, np.arange(block.rows + 1))
+            changed = np.bincount(rows, drop, block.rows) > 0
+            for k, (a, b) in enumerate(zip(row_edges[:-1].tolist(), row_edges[1:].tolist())):
+                if changed[k]:
+                    out.append(b"\n".join(data[starts[i]:ends[i]] for i in range(a, b) if not drop[i]))
+                else:
+                    out.append(data[block.offsets[k]:block.offsets[k + 1]])
+            totals.append(np.bincount(rows, minlength=block.rows))
+            removed.append(np.bincount(rows, drop, block.rows).astype(np.int64))
+        text = pa.array(out, pa.binary()).cast(pa.string())
+        whole = texts.is_valid()
+        yield pa.record_batch([
+            *batch.columns[:-2], pc.if_else(whole, text, pa.scalar(None, pa.string())),
+            pa.array(np.concatenate(totals or [[]]).astype(np.int64)),
+            pa.array(np.concatenate(removed or [[]]).astype(np.int64))],
+            [*batch.schema.names[:-2], "text", "n_lines", "n_removed"])
+
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines removed from ``text``, and ``n_lines`` and ``n_removed``.
 
     A line is repeated if an equal one stands earlier, or one within ``EDITS``
     edits; earlier means in a document with a smaller ``doc_id`` or before it in the
     same text.  Lines are judged on the input, whether or not the earlier one is
-    kept.  A document of which repeated lines from elsewhere hold more than
-    ``leave_share`` of the bytes is a copy rather than a text with boilerplate: it
-    keeps them, for a stage that compares whole documents.
+    kept.
 
     Null and empty texts stay as they are.  ``doc_id`` is an integer; rows with a
     null id only lose the lines that they repeat themselves.
@@ -299,7 +293,8 @@ def drop_repeated_lines(docs: DataFrame, leave_share: float = 1.0) -> DataFrame:
               .groupBy("doc_id").agg(F.collect_set("line").alias("repeated")))
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     schema = docs.select(*others).schema.add("text", "string").add("n_lines", "long").add("n_removed", "long")
-    joined = docs.select(*others, "text").join(listed.withColumnRenamed("doc_id", "_listed_id"),
-                                               F.col("doc_id") == F.col("_listed_id"), "left")
-    return (joined.select(*others, "text", "repeated").mapInArrow(_rebuild(leave_share), schema)
+    mark = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    listed = listed.toDF(f"{mark}id", f"{mark}lines")
+    joined = docs.select(*others, "text").join(listed, F.col("doc_id") == F.col(f"{mark}id"), "left").drop(f"{mark}id")
+    return (joined.mapInArrow(_rebuilt, schema)
             .select(*docs.columns, *[c for c in ("n_lines", "n_removed") if c not in docs.columns]))

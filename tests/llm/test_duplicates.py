@@ -167,8 +167,8 @@ def test_repeated_lines_match_all_pairs(text_table, odd_texts):
         want.append(None if text is None else "\n".join(kept))
     rows = drop_repeated_lines(text_table(texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows] == want
-    copies = text_table(["one line that is long enough\nanother one, also long"] * 2)
-    assert drop_repeated_lines(copies, leave_share=0.5).where("n_removed > 0").count() == 0
+    named = text_table(["one line that is long enough"] * 2).selectExpr("*", "1 as repeated", "2 as _listed_id", "3 as line")
+    assert sorted(tuple(r)[-5:] for r in drop_repeated_lines(named).collect()) == [(1, 2, 3, 1, 0), (1, 2, 3, 1, 1)]
 
 
 def test_pipeline_removes_shared_lines_from_short_documents(spark, text_table, sf0001):
