@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caisse.llm.batches import Block, blocks, group_starts, in_small_batches, mix, whole_groups
+from caisse.llm.batches import Block, binary_column, blocks, group_starts, in_small_batches, mix, whole_groups
 from caisse.llm.sizes import broadcast_if_small
 from caisse.session import fresh_path
 
@@ -182,13 +182,22 @@ def within_edits(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return result
 
 
+def _profiles(content: pa.Array) -> np.ndarray:
+    """How often each of 32 classes of bytes stands in each string; an edit changes two of the counts by one at most."""
+    data = binary_column(content)
+    lengths = pc.binary_length(data).to_numpy()
+    row = np.repeat(np.arange(len(data)), lengths)
+    values = np.frombuffer(b"".join(data.to_pylist()), np.uint8)
+    return np.bincount(row * 32 + values % 32, minlength=len(data) * 32).reshape(-1, 32).astype(np.int32)
+
+
 def _later_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lines that have a near one earlier in the corpus, of those that meet in a unit."""
     for batch in whole_groups(batches, "unit"):
         unit, line = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         own, side = batch.column(2).to_numpy(zero_copy_only=False), batch.column(3).to_numpy()
         owner, place, content = batch.column(4).to_numpy(), batch.column(5).to_numpy(), batch.column(6)
-        size = pc.binary_length(content).to_numpy()
+        size, profile = pc.binary_length(content).to_numpy(), _profiles(content)
         repeated: set[int] = set()
         apart = 1
         while len(a := np.flatnonzero(unit[apart:] == unit[:-apart])):
@@ -198,6 +207,8 @@ def _later_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                       & (np.abs(size[a] - size[b]) <= EDITS)
                       & ~np.isin(later, np.fromiter(repeated, np.int64, len(repeated))))
             a, b, later = a[wanted], b[wanted], later[wanted]
+            alike = np.abs(profile[a] - profile[b]).sum(1) <= 2 * EDITS
+            a, b, later = a[alike], b[alike], later[alike]
             if len(a):
                 near = within_edits(content.take(pa.array(a)).to_pylist(), content.take(pa.array(b)).to_pylist())
                 repeated.update(later[near].tolist())
