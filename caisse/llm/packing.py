@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from caisse.session import fresh_path
 
 #: Bin completions that the search may try.
 SEARCH_STEPS = 10_000
+#: Levels of the search that keep their list of fillings; bounds its memory.
+OPEN = 50
 
 Plan = list[tuple[tuple[int, ...], int]]
 
@@ -142,14 +145,21 @@ def complete_bins(counts: np.ndarray, steps: int = SEARCH_STEPS) -> Plan:
 
     plan: Plan = []
     allowed = (fewest - 1) * capacity - total  # unused room in a better plan
-    stack = [(counts, 0, completions(counts, allowed))] if fewest > least else []
+    stack = [[counts, 0, allowed, 0]]  # pieces left, unused room so far and from here on, options tried
+    opened: dict[int, Iterator[tuple[tuple[int, ...], int]]] = {}
     while stack and fewest > least and steps > 0:
-        left, waste, options = stack[-1]
-        del plan[len(stack) - 1:]
-        option = next(options, None)
+        depth = len(stack)
+        left, waste, spare, tried = stack[-1]
+        del plan[depth - 1:]
+        if depth not in opened:
+            opened[depth] = islice(completions(left, spare), tried, None)
+            opened.pop(depth - OPEN, None)  # made again if the search comes back to it
+        option = next(opened[depth], None)
         if option is None:
             stack.pop()
+            del opened[depth]
             continue
+        stack[-1][3] += 1
         steps -= 1
         lengths, times = option
         waste += (capacity - sum(lengths)) * times
@@ -158,7 +168,7 @@ def complete_bins(counts: np.ndarray, steps: int = SEARCH_STEPS) -> Plan:
         plan.append(option)
         left = left - times * np.bincount(lengths, minlength=capacity + 1)
         if left.any():
-            stack.append((left, waste, completions(left, allowed - waste)))
+            stack.append([left, waste, allowed - waste, 0])
         else:
             best, fewest = list(plan), sum(times for _, times in plan)
             allowed = (fewest - 1) * capacity - total
