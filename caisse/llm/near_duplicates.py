@@ -203,8 +203,12 @@ def _common(rows: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
 
 def _near(texts: pa.Array) -> np.ndarray:
     """Which of these texts are similar to each other, as a matrix."""
-    rows, hashes, _, _ = shingles(next(blocks(texts, 1 << 62)))
-    common = _common(rows, hashes, len(texts)).astype(np.int64)
+    rows, hashes = [], []
+    for block in blocks(texts):
+        of_block, found, _, _ = shingles(block)
+        rows.append(of_block + block.first)
+        hashes.append(found)
+    common = _common(np.concatenate(rows), np.concatenate(hashes), len(texts)).astype(np.int64)
     size = np.diag(common)
     near = common >= SIMILARITY * (size[:, None] + size - common) - 1e-9
     np.fill_diagonal(near, False)
