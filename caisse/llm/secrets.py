@@ -29,17 +29,27 @@ _PLAIN = rf"""(?<={ASSIGNED})(?![=:>])(?![^\s"'`<>,;&(){{}}\[\]]*+[(\[{{])[^\s"'
 _LONG = r"""(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_"'=-]))?+"""
 #: Looks for a name only after a sign that assigns, as most words follow none.
 CANDIDATE = rf"""(?<![A-Za-z0-9+/_-])(?:(?<=[:=>]\s{{0,2}}["']?)(?:{_QUOTED}|{_PLAIN})|{_LONG})"""
+#: Words that stand before values that look random but are no secrets.
+CHECKSUM = r"(?:sha[-_]?\d*|md5|checksum|commit|revision|digest|hash|etag|uuid|guid|isbn|order|invoice|card)"
 NEIGHBOURHOOD = 40
 #: Findings the forest may learn from; the rest of a larger table is left out.
 MOST_FINDINGS = 20_000
 MIN_SCORE = 0.5
 
-#: Words that names and identifiers are made of.
-DICTIONARY = ["access", "admin", "build", "cache", "client", "common", "config", "content", "count", "data", "date",
-              "default", "document", "event", "example", "file", "group", "image", "index", "item", "link", "list",
-              "main", "message", "model", "name", "number", "object", "order", "page", "part", "product", "project",
-              "public", "report", "request", "result", "sample", "service", "source", "state", "store", "string",
-              "system", "table", "test", "text", "time", "type", "update", "user", "value", "version", "view", "word"]
+#: Common words of four letters or more, of which names, identifiers and sentences are made.
+DICTIONARY = """
+    access account active address admin after also available back because before between book both build
+    business cache call case change client close code common company config connect content control copy count
+    country create current custom data date default delete device document down each email enable error event
+    every example file filter find first follow form found from general give good great group help here high
+    image import index info issue item keep know last level line link list local long look main make match
+    member menu message method model more name next node number object only open option order other over page
+    part pass people place point post print process product profile project public question read record remote
+    report request result right sample save search select send server service session show source stand start
+    state status still stop store string system table take task test text that their then there these this time
+    title type under update user value version very view want when where which will with word work world write
+    year your
+""".split()
 #: The most frequent letter pairs of English text.
 LETTER_PAIRS = ["th", "he", "in", "er", "an", "re", "on", "at", "en", "nd", "ti", "es", "or", "te", "of", "ed", "is",
                 "it", "al", "ar", "st", "to", "nt", "ng", "se", "ha", "as", "ou", "io", "le"]
@@ -54,8 +64,9 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     gaps, found = F.split(text, CANDIDATE, -1), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    matched = docs.select("doc_id", where.alias("path"), F.zip_with(gaps, found, lambda g, v: F.struct(
-        g.alias("gap"), v.alias("value"))).alias("matches")).where(F.size("matches") > 1)
+    # Most texts hold no candidate; one search settles that, before the two that cut a text up.
+    matched = docs.where(text.rlike(CANDIDATE)).select("doc_id", where.alias("path"), F.zip_with(gaps, found, lambda g, v: F.struct(
+        g.alias("gap"), v.alias("value"))).alias("matches"))
     after = F.slice("matches", F.lit(2), F.size("matches"))
     last = F.concat(F.array(F.lit("")), F.transform("matches", lambda m: F.coalesce(m["value"], F.lit(""))))
     placed = matched.select("doc_id", "path", F.explode(F.arrays_zip(
@@ -89,13 +100,17 @@ def features() -> dict[str, Column]:
         "test_path": flag("path", r"(?i)(test|example|sample|fixture|mock|docs?/)"),
         "code_path": flag("path", r"(?i)\.(py|js|ts|java|go|rb|php|sh|env|ya?ml|json|cfg|ini|conf|properties)$"),
         "credential_near": flag("before", r"(?i)(secret|token|passw|pwd|api.?key|auth|credential|private)"),
+        "credential_name": flag("before", rf"""(?:{ASSIGNED})["']?$"""),
         "assigned": flag("before", r"""[:=]\s*["']?$"""),
         "quoted": flag("after", r"""^["']"""),
-        "checksum_near": flag("before", r"(?i)(sha\d*|md5|checksum|commit|digest|hash|uuid|isbn|order|invoice|card)"),
+        "checksum_near": flag("before", rf"(?i){CHECKSUM}"),
+        "checksum_name": flag("before", rf"(?i){CHECKSUM}[a-z]*[^A-Za-z0-9]{{0,6}}$"),
+        "placeholder": flag("value", r"(?i)(your|example|change.?me|dummy|sample|placeholder|insert|xxxx|\*\*\*|(.)\2{5})"),
     }
 
 
-def _measured(rows: DataFrame, *kept: str) -> DataFrame:
+def measured(rows: DataFrame, *kept: str) -> DataFrame:
+    """``kept`` columns of candidates and their features, as the forest reads them."""
     return rows.select(*kept, *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(f"f_{n}")
                                 for n, c in features().items()])
 
@@ -108,7 +123,7 @@ def fit_forest(findings: DataFrame, trees: int = 30, depth: int = 6) -> Pipeline
     """
     drawn = (findings.where(F.col("is_secret").isNotNull())
              .orderBy(F.xxhash64("value", "doc_id", "start")).limit(MOST_FINDINGS))
-    table = _measured(drawn, F.col("is_secret").cast("double").alias("label")).checkpoint()
+    table = measured(drawn, F.col("is_secret").cast("double").alias("label")).checkpoint()
     if table.select("label").distinct().count() < 2:
         return None
     columns = VectorAssembler(inputCols=[f"f_{n}" for n in features()], outputCol="features")
@@ -127,6 +142,6 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, path: str | None = None)
     forest = fit_forest(findings)
     if forest is None:
         return found.select(*kept[:3], F.lit(1.0).alias("score"), kept[3])
-    scored = forest.transform(_measured(found, *kept))
+    scored = forest.transform(measured(found, *kept))
     return (scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= MIN_SCORE)
             .select("doc_id", "start", "end", "score", "value_sha256"))

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from caisse.llm import byte_cnn, quality_rules
 from caisse.llm.boosted_trees import fit_trees
@@ -103,6 +104,21 @@ def test_forest_tells_secrets_from_identifiers(spark, text_table, odd_texts):
     assert scan_secrets(docs, findings.limit(0)).count() == 2
 
 
+def test_hashes_and_words_are_no_secrets(text_table):
+    rng = random.Random(8)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
+    word = lambda: rng.choice(["consider", "remember", "together", "everyone", "practice"])
+    # invented findings: the same random values are credentials or hashes, by what stands before them
+    forms = [(lambda: f'token = "{key()}" ', 1), (lambda: f"API_KEY={key()[:20]} ", 1), (lambda: f"in commit {key()} ", 0),
+             (lambda: f"SHA-256 checksum: {key()} ", 0), (lambda: f"the key: {word()} it ", 0)]
+    made = [(form(), label) for _ in range(60) for form, label in forms]
+    labels = F.element_at(F.array(*[F.lit(label) for _, label in made]), F.col("doc_id").cast("int") + 1)
+    findings = candidates(text_table([text for text, _ in made])).withColumn("is_secret", labels)
+    texts = [f"fixed in commit {key()} today", f"SHA-256 checksum: {key()}", "the key: understand everything first",
+             f'my token = "{key()}"', f"set API_KEY={key()[:20]}"]
+    assert sorted(r.doc_id for r in scan_secrets(text_table(texts), findings).collect()) == [3, 4]
+
+
 def test_assigned_values_are_candidates_in_any_form(text_table):
     values = {"API_KEY=a1b2c3d4e5f6a7b8c9d0": "a1b2c3d4e5f6a7b8c9d0", "password = hunter": "hunter",
               "password: 'correct horse'": "correct horse", '{"token": "abcdefgh"}': "abcdefgh",
