@@ -168,3 +168,11 @@ def seed_stock_table(spark: SparkSession, root: str, events: DataFrame) -> None:
 def low_stock_alerts(spark: SparkSession, base_dir: str, threshold: int = 10) -> DataFrame:
     """Each time a store's stock of a product falls to ``threshold`` or below."""
     return stock.low_stock_alerts(sensors.stock_events(accepted_events(spark, base_dir)), threshold)
+
+
+def replenishment_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many units of each product to send to each store, sharing stock that does not cover all needs."""
+    sold = sold_lines(landed_purchases(spark, base_dir))
+    levels = stock.latest_stock_levels(sensors.stock_events(accepted_events(spark, base_dir)))
+    return stock.replenishment_plan(stock.stock_positions(levels, sold), sold, read_table(spark, base_dir, "magasin"),
+                                    read_table(spark, base_dir, "produit"))

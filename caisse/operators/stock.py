@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+DEFAULT_AS_OF = dt.datetime(2025, 12, 1)
 LEVEL_COLUMNS = ["magasin_id", "produit_id", "niveau_stock", "event_at", "capteur_id"]
 # Which reading is newer: event time, then broker time, then broker coordinates.
 RECENCY = ["event_at", "horodatage", "kafka_partition", "kafka_offset"]
@@ -109,3 +112,46 @@ def stock_sales_reconciliation(stock: DataFrame, sold: DataFrame, produit: DataF
             .join(produit.select("produit_id", "prix"), "produit_id", "left")
             .select(*keys, "first_at", "last_at", "n_readings", "units_gone", "units_restocked", "units_sold",
                     shrinkage.alias("shrinkage"), (shrinkage * F.col("prix")).alias("shrinkage_value")))
+
+
+def stock_positions(levels: DataFrame, sold: DataFrame) -> DataFrame:
+    """``levels`` (one per store and product) with the units sold after the reading and what should be left."""
+    keys = ["magasin_id", "produit_id"]
+    later = (sold.join(levels.select(*keys, "event_at"), keys).where(F.col("achat_le") > F.col("event_at"))
+             .groupBy(*keys).agg(F.sum("quantite").alias("units_since")))
+    return estimated(levels.join(later, keys, "left").withColumn("units_since", F.coalesce("units_since", F.lit(0))))
+
+
+def estimated(positions: DataFrame) -> DataFrame:
+    """Current position per store and product: the newest reading less the units sold since."""
+    return positions.select("magasin_id", "produit_id", "niveau_stock", "event_at", "units_since",
+                            (F.col("niveau_stock") - F.col("units_since")).alias("estimate"))
+
+
+def replenishment_plan(positions: DataFrame, sold: DataFrame, magasin: DataFrame, produit: DataFrame,
+                       as_of: dt.datetime = DEFAULT_AS_OF, days: int = 14) -> DataFrame:
+    """Units of each product to send to each store that sold more in ``days`` days than it has left.
+
+    Where a product's stock does not cover all needs, stores get their share of it by
+    need, rounded down.  The units left over go to the stores that lost most by rounding,
+    one each.  All shares are whole-number arithmetic.  A product is shared by at most as
+    many rows as there are stores.
+    """
+    keys, end = ["magasin_id", "produit_id"], F.lit(as_of)
+    recent = (sold.where((F.col("achat_le") >= end - F.expr(f"INTERVAL '{days} days'")) & (F.col("achat_le") < end))
+              .groupBy(*keys).agg(F.sum("quantite").alias("sold")))
+    on_hand = F.greatest(F.coalesce("estimate", F.lit(0)), F.lit(0))
+    needs = (recent.join(magasin.select("magasin_id"), "magasin_id", "left_semi")
+             .join(produit.where(F.col("stock") > 0).select("produit_id", F.col("stock").cast("bigint")), "produit_id")
+             .join(positions.select(*keys, "estimate"), keys, "left")
+             .select(*keys, "stock", "sold", on_hand.alias("on_hand"), (F.col("sold") - on_hand).alias("need"))
+             .where(F.col("need") > 0))
+    product = Window.partitionBy("produit_id")
+    shared = (needs.withColumn("total", F.sum("need").over(product))
+              .withColumn("share", F.expr("(stock * need) div total"))
+              .withColumn("cut", F.expr("(stock * need) % total"))
+              .withColumn("left_over", F.col("stock") - F.sum("share").over(product))
+              .withColumn("place", F.row_number().over(product.orderBy(F.desc("cut"), "magasin_id"))))
+    units = (F.when(F.col("stock") >= F.col("total"), F.col("need"))
+             .otherwise(F.col("share") + (F.col("place") <= F.col("left_over")).cast("bigint")))
+    return shared.select(*keys, "sold", "on_hand", "need", units.alias("units"))
