@@ -1,5 +1,6 @@
 """Streams give the batch result for records in any order, with replays in later batches."""
 
+import datetime as dt
 import time
 
 from pyspark.sql import functions as F
@@ -78,6 +79,18 @@ def test_sensor_records_newest_first_with_replays(spark, sf0001):
     _same(alerts.standing_alerts(spark.read.parquet(log)), stock.low_stock_alerts(sensor_ops.stock_events(events)))
 
 
+def test_late_readings_need_only_later_ones(spark):
+    def readings(*rows, more=""):
+        return spark.createDataFrame([(1, 1, dt.datetime(2025, 10, d), dt.datetime(2025, 10, d), 0, d, level, *old)
+                                      for d, level, *old in rows], alerts.STORED + more)
+
+    # the reading of day 5 followed a level of 20 that is no longer looked at
+    got = alerts._linked(readings((3, 4), (4, 12), (9, 2)), readings((5, 7, 20), (8, 6, 7), more=", old_level int"))
+    assert {(r.niveau_stock, r.previous_level) for r in got.collect()} == {(4, 20), (12, 4), (7, 12), (2, 6)}
+    log = alerts._changes(got, 10).collect()
+    assert {(r.niveau_stock, r.previous_level, r.change) for r in log} == {(4, 20, 1), (7, 12, 1), (7, 20, -1)}
+
+
 def test_sends_newest_first_count_once(spark, sf0001):
     envois = read_table(spark, sf0001, "envois")
     landing = _newest_first(spark, envois, "envoye_le")
