@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, base_dir)`` and returns a DataFrame that is written
 and read again before the next stage.  All but the last keep the columns of
-``documents``:
+``documents``; from step 2 to step 4, ``has_passage`` marks those that step 4 will drop:
 
 1. drop documents that the byte-level quality model rejects;
 2. remove lines that stand earlier in the corpus.  Near copies of whole documents are
@@ -12,8 +12,9 @@ and read again before the next stage.  All but the last keep the columns of
 5. pack what is left into sequences of 2048 tokens.
 
 No text may be lost as a repetition of something that is dropped later.  So documents
-with benchmark passages neither count as the earlier place of a line nor replace a
-near copy without such a passage.
+with benchmark passages lose their repeated lines too, but come after all others: they
+neither count as the earlier place of another document's line nor replace a near copy
+without such a passage.  They leave even if a removed line was part of the passage.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from caisse.llm.tokens import tokenizer_file
 from caisse.session import fresh_path
 from caisse.sources.tables import read_table
 
+LEAVES = "has_passage"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     weights = byte_cnn.fit_on_sample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
@@ -38,21 +41,34 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return scored.where(F.col("_quality_score") >= byte_cnn.THRESHOLD).select(*docs.columns)
 
 
+def _leaving(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """``doc_id`` of documents with a benchmark passage, now or before their repeated lines were removed."""
+    found = contaminated(docs, read_table(spark, base_dir, "benchmark"))
+    return found.union(docs.where(LEAVES).select("doc_id")).distinct() if LEAVES in docs.columns else found
+
+
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    leaving = contaminated(docs, read_table(spark, base_dir, "benchmark"))
+    leaving = _leaving(spark, docs, base_dir)
     single = stored(one_of_each_group(docs, later=leaving), "single-documents")
-    cleaned = drop_repeated_lines(single.join(leaving, "doc_id", "left_anti").select(*docs.columns)).select(*docs.columns)
+    marked = (single.join(leaving.withColumn(LEAVES, F.lit(True)), "doc_id", "left")
+              .withColumn(LEAVES, F.coalesce(LEAVES, F.lit(False))))
+    # documents that leave are numbered behind all others, so that these lose no line to them
+    span = single.agg(F.max("doc_id") - F.min("doc_id") + 1).first()[0] or 0
+    behind = F.when(F.col(LEAVES), F.lit(span)).otherwise(F.lit(0)).cast("bigint")
+    numbered = marked.withColumn("doc_id", F.col("doc_id") + behind)
+    cleaned = drop_repeated_lines(numbered).select(*docs.columns, LEAVES).withColumn("doc_id", F.col("doc_id") - behind)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
-    return cleaned.unionByName(single.join(leaving, "doc_id", "left_semi").select(*docs.columns))
+    return cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return one_of_each_group(docs, later=contaminated(docs, read_table(spark, base_dir, "benchmark")))
+    return one_of_each_group(docs, later=_leaving(spark, docs, base_dir))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return drop_contaminated(docs, read_table(spark, base_dir, "benchmark"))
+    clean = drop_contaminated(docs, read_table(spark, base_dir, "benchmark"))
+    return clean.where(~F.col(LEAVES)).drop(LEAVES) if LEAVES in docs.columns else clean
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

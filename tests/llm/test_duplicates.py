@@ -76,6 +76,21 @@ def test_pipeline_keeps_lines_of_documents_that_leave(spark, text_table, tmp_pat
     assert {r.doc_id: r.text for r in docs.collect()} == {1: texts[1], 3: texts[3]}
 
 
+def test_pipeline_removes_repeated_lines_from_documents_that_leave(spark, text_table, tmp_path):
+    halves = [" ".join(f"{name}{i}" for i in range(8)) for name in ("first", "second")]
+    spark.createDataFrame([(1, " ".join(halves))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    own = [" ".join(f"{name}{i}" for i in range(30)) for name in ("apple", "river", "stone")]
+    shared = "a line that stands in all three documents, the first and the last of which leave"
+    # the second document holds half of the passage, which the first one loses to it
+    texts = [f"{own[0]}\n{halves[0]}\n{halves[1]}\n{shared}", f"{own[1]}\n{halves[0]}\n{shared}",
+             f"{own[2]}\n{' '.join(halves)}\n{shared}"]
+    docs = corpus_pipeline.remove_repeated_lines(spark, text_table(texts), str(tmp_path))
+    assert {r.doc_id: r.text for r in docs.collect()} == {
+        0: f"{own[0]}\n{halves[1]}", 1: texts[1], 2: f"{own[2]}\n{' '.join(halves)}"}
+    kept = corpus_pipeline.remove_benchmark_passages(spark, docs, str(tmp_path))
+    assert [r.doc_id for r in kept.collect()] == [1] and kept.columns == text_table(texts).columns
+
+
 def test_near_duplicates_match_all_pairs(text_table, odd_texts):
     rng = random.Random(4)
     words = lambda n: [rng.choice("abcdefghijklmnop") * rng.randrange(1, 4) for _ in range(n)]
