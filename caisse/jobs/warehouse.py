@@ -16,7 +16,7 @@ from caisse.operators.customers import customer_spend_summary
 from caisse.operators.purchases import PURCHASE_COLUMNS, clean_purchases, rejection_reason
 from caisse.operators.sales import daily_sales_by_store
 from caisse.session import table_path
-from caisse.sources.files import overwrite_partitions, snapshot
+from caisse.sources.files import overwrite_partitions, snapshot, without_known
 from caisse.sources.tables import read_table
 from caisse.sources.versioned import committed_versions, publish_version
 
@@ -63,15 +63,15 @@ def load_period(records: DataFrame, root: str, load_from: dt.date) -> None:
     counts = records.agg(F.count(F.lit(1)).alias("n_records"), F.count(rejection_reason()).alias("n_rejected")).first()
     if log is not None and not log.where((F.col("load_from") == start) & (F.col("n_records") == counts.n_records)).isEmpty():
         return
-    new, known = clean_purchases(records), warehouse_table(spark, root, "purchases")
+    new, known = snapshot(clean_purchases(records), "received-purchases"), warehouse_table(spark, root, "purchases")
     if known is not None:
         known = known.where(F.col("load_from") < start).select(*PURCHASE_COLUMNS)
-        new = new.join(known.select("purchase_id"), "purchase_id", "left_anti").select(*PURCHASE_COLUMNS)
-    new = snapshot(new, "new-purchases")
+        new = without_known(new, known, "purchase_id")
     day = F.to_date("achat_le")
     bought = new if known is None else known.unionByName(new)
     of_days = bought.withColumn("day", day).join(new.select(day.alias("day")).distinct(), "day", "left_semi").drop("day")
-    of_customers = bought.join(new.select("client_id").distinct(), "client_id", "left_semi")
+    # joined after the grouping, so that no purchase is shuffled with its lines
+    customer_totals = customer_spend_summary(bought).join(new.select("client_id").distinct(), "client_id")
     n_new = F.count(F.lit(1))
     entry = new.agg(
         start.alias("load_from"), F.lit(counts.n_records).cast("bigint").alias("n_records"),
@@ -80,7 +80,7 @@ def load_period(records: DataFrame, root: str, load_from: dt.date) -> None:
         F.coalesce(F.sum(sold_revenue(F.col("details"))), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
         F.countDistinct(day).alias("n_days_changed"))
     tables = {"purchases": new.withColumn("load_from", start), "daily_sales": daily_sales_by_store(of_days),
-              "customer_totals": customer_spend_summary(of_customers), "log": entry}
+              "customer_totals": customer_totals, "log": entry}
     load = F.lit(time.time_ns())
     publish_version(spark, root, {name: table.withColumn("load", load) for name, table in tables.items()})
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from caisse.jobs import purchases as jobs, reference_sql
 from caisse.operators import purchases as ops
 from caisse.schemas import ACHAT
+from caisse.sources import files
 from tests.helpers import assert_same
 
 
@@ -75,3 +76,12 @@ def test_accepted_plus_quarantined_is_all(spark, odd):
     achat = read_table(spark, odd, "achat")
     valid = achat.where(ops.rejection_reason().isNull()).count()
     assert valid + ops.quarantine(achat).count() == achat.count()
+
+
+def test_known_rows_leave_without_moving_the_others(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), ("c", 4), ("c", 4)], "id string, n int")
+    known = spark.createDataFrame([("b",), ("b",), ("x",)], "id string")
+    for most in (files.MOST_KEYS, 0):
+        monkeypatch.setattr(files, "MOST_KEYS", most)
+        left = files.without_known(rows, known, "id")
+        assert sorted(left.collect()) == [("a", 1), ("c", 4), ("c", 4)]
