@@ -19,6 +19,7 @@ from caisse.operators import purchases as purchase_ops
 from caisse.operators import sensors as sensor_ops
 from caisse.operators import stock
 from caisse.session import path_exists
+from caisse.sources.files import without_known
 from caisse.streaming.epochs import DAY, EPOCH, days_of, earlier_rows, start_epochs, write_epoch
 
 FULL = 50
@@ -57,8 +58,8 @@ def position_writer(root: str):
                  .select("purchase_id", *KEYS, "achat_le", "quantite", F.to_date("achat_le").alias(DAY)).persist())
         try:
             days = days_of(lines)
-            known = earlier_rows(spark, sales, SOLD, days, epoch_id).select("purchase_id").distinct()
-            write_epoch(lines.join(known, "purchase_id", "left_anti"), sales, epoch_id)
+            known = earlier_rows(spark, sales, SOLD, days, epoch_id)
+            write_epoch(without_known(lines, known, "purchase_id"), sales, epoch_id)
             new = earlier_rows(spark, sales, SOLD, days, epoch_id + 1).where(F.col(EPOCH) == epoch_id)
         finally:
             lines.unpersist()
