@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caisse.operators.hops import store_hops
-from caisse.operators.purchases import clean_purchases
+from caisse.operators.purchases import purchase_keys
+from caisse.sources.files import without_known
 from caisse.streaming.epochs import DAY, EPOCH, days_of, earlier_rows, start_epochs, write_epoch
 
 PURCHASE = "purchase_id string, client_id bigint, magasin_id bigint, achat_le timestamp"
@@ -27,11 +28,11 @@ def hop_writer(root: str, minutes: int):
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         columns = ["purchase_id", "client_id", "magasin_id", "achat_le", DAY]
-        clean = clean_purchases(batch).withColumn(DAY, F.to_date("achat_le")).select(*columns).persist()
+        clean = purchase_keys(batch).withColumn(DAY, F.to_date("achat_le")).persist()
         try:
             around = sorted({day + dt.timedelta(days=k) for day in days_of(clean) for k in (-1, 0, 1)})
             known = earlier_rows(spark, f"{root}/purchases", PURCHASE, around, epoch_id).select(*columns)
-            new = clean.join(known, "purchase_id", "left_anti").select(*columns)
+            new = without_known(clean, known, "purchase_id")
             write_epoch(new, f"{root}/purchases", epoch_id)
             near = known.join(new.select("client_id").distinct(), "client_id", "left_semi").select(*columns)
             alerted = earlier_rows(spark, f"{root}/alerts", PURCHASE, around, epoch_id)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from caisse.jobs import purchases as jobs, reference_sql
 from caisse.operators import purchases as ops
+from caisse.operators.purchases import clean_purchases, purchase_keys
 from caisse.schemas import ACHAT
 from caisse.sources import files
+from caisse.sources.tables import read_table
 from tests.helpers import assert_same
 
 
@@ -72,7 +74,6 @@ def test_ingest_rerun_unchanged(spark, sf0001):
 
 
 def test_accepted_plus_quarantined_is_all(spark, odd):
-    from caisse.sources.tables import read_table
     achat = read_table(spark, odd, "achat")
     valid = achat.where(ops.rejection_reason().isNull()).count()
     assert valid + ops.quarantine(achat).count() == achat.count()
@@ -85,3 +86,10 @@ def test_known_rows_leave_without_moving_the_others(spark, monkeypatch):
         monkeypatch.setattr(files, "MOST_KEYS", most)
         left = files.without_known(rows, known, "id")
         assert sorted(left.collect()) == [("a", 1), ("c", 4), ("c", 4)]
+
+
+def test_purchase_keys_are_those_of_the_clean_purchases(spark, odd):
+    achat = read_table(spark, odd, "achat")
+    got = purchase_keys(achat)
+    want = clean_purchases(achat).select(*got.columns)
+    assert sorted(got.collect()) == sorted(want.collect()) and not got.isEmpty()
