@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from caisse.functions.money import line_amount, to_cents
 
+#: Basket lines that one task groups; its memory then does not grow with the number of baskets.
+LINES_PER_TASK = 500_000
+
 
 def order_catalog(part: DataFrame, modulus: int = 101) -> DataFrame:
     """Catalog view of the shared ``part`` table.
@@ -37,14 +40,18 @@ def priced_baskets(part: DataFrame, lineitem: DataFrame, orders: DataFrame) -> D
     its measured size is under the broadcast threshold, otherwise it is a
     shuffle join on the product key); the priced lines are then hash
     partitioned once on the order key, which satisfies both aggregations and
-    the join with ``orders`` without another exchange of the line side.
+    the join with ``orders`` without another exchange of the line side.  The
+    number of partitions follows the number of lines, so that the groups of one
+    task always fit in memory.
     """
     catalog = order_catalog(part)
+    tasks = max(lineitem.sparkSession.sparkContext.defaultParallelism,
+                -(-lineitem.count() // LINES_PER_TASK))
     lines = (lineitem.select(F.col("l_orderkey").alias("basket_id"),
                              F.col("l_partkey").alias("produit_id"),
                              F.col("l_quantity").alias("qty"))
              .join(catalog, "produit_id", "inner")
-             .repartition("basket_id"))
+             .repartition(tasks, "basket_id"))
     groups = (lines.groupBy("basket_id", "produit_id")
               .agg(F.sum("qty").cast("int").alias("quantite"), F.first("prix").alias("prix")))
     baskets = (groups.groupBy("basket_id")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caisse.jobs import catalog as jobs, reference_sql
-from caisse.operators import catalog
+from caisse.operators import baskets, catalog
 from tests.helpers import assert_same
 
 
@@ -29,6 +29,17 @@ def test_priced_baskets_expected_totals(spark, sf001, sf0001):
         assert tuple(r) == (rows, lines, cents)
 
 
+def test_priced_baskets_deals_lines_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 50)
+    part = spark.createDataFrame([(1, 2.5), (2, 4.0), (101, 9.0)], "p_partkey bigint, p_retailprice double")
+    orders = spark.range(500).select(F.col("id").alias("o_orderkey"), (F.col("id") + 7).alias("o_custkey"))
+    lineitem = orders.select(F.col("o_orderkey").alias("l_orderkey"), F.explode(F.array(
+        *[F.lit(p).cast("bigint") for p in (1, 1, 2, 101)])).alias("l_partkey"), F.lit(3.0).alias("l_quantity"))
+    priced = baskets.priced_baskets(part, lineitem, orders)
+    assert priced.rdd.getNumPartitions() == 40
+    assert sorted(map(tuple, priced.collect())) == [(k, k + 7, 2, 2700) for k in range(500)]
+
+
 def test_in_stock_catalog_edges(spark):
     produit = spark.createDataFrame(
         [(1, "a", "x", D("1.00"), 1), (2, "b", "x", D("2.00"), 0), (3, "c", "x", D("3.00"), -1),
