@@ -132,6 +132,7 @@ def blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -
         low, high = offsets[first], offsets[last]
         yield Block(first, last, data[low:high], offsets[first:last + 1] - low)
         first = last
+    pa.default_memory_pool().release_unused()  # else every worker keeps what its largest batches took
 
 
 def windows(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

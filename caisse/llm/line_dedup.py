@@ -31,6 +31,8 @@ MIN_BYTES = 10
 MIN_NEAR_BYTES = 20
 #: Lines of one bucket that are compared in one unit of work.
 BLOCK = 512
+#: Bytes of text whose lines are hashed together; each takes some 40 bytes of memory meanwhile.
+TEXT_BYTES = 1 << 18
 
 
 def _long_lines(block: Block, least: int) -> tuple[np.ndarray, ...]:
@@ -45,7 +47,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document and distinct line."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for block in blocks(batch.column(1)):
+        for block in blocks(batch.column(1), TEXT_BYTES):
             rows, _, _, hashes = _long_lines(block, MIN_BYTES)
             order = np.lexsort((hashes, rows))
             first = order[group_starts(rows[order], hashes[order])]
@@ -79,9 +81,12 @@ def segment_keys(block: Block, starts: np.ndarray, ends: np.ndarray) -> Iterator
 
 def _lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch.column(0)):
+        seen = np.empty(0, np.uint64)
+        for block in blocks(batch.column(0), TEXT_BYTES):
             _, starts, ends, hashes = _long_lines(block, MIN_NEAR_BYTES)
             _, first = np.unique(hashes, return_index=True)
+            first = first[~np.isin(hashes[first], seen)]
+            seen = np.append(seen, hashes[first])
             starts, ends, hashes = starts[first], ends[first], hashes[first].view(np.int64)
             for lines, keys, own in segment_keys(block, starts, ends):
                 yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(hashes[lines]),
@@ -105,7 +110,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _texts_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for block in blocks(batch.column(1)):
+        for block in blocks(batch.column(1), TEXT_BYTES):
             rows, starts, ends, hashes = _long_lines(block, MIN_NEAR_BYTES)
             order = np.lexsort((starts, hashes, rows))
             first = order[group_starts(rows[order], hashes[order])]
@@ -246,7 +251,7 @@ def _rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = lists.values.to_numpy(zero_copy_only=False)
         filled = lists.is_valid().to_numpy(zero_copy_only=False)
         out, totals, removed = [], [], []
-        for block in blocks(texts):
+        for block in blocks(texts, TEXT_BYTES):
             rows, starts, ends = block.lines()
             hashes = block.hashes(starts, ends).view(np.int64)
             size = ends - starts

@@ -2,11 +2,13 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from caisse.llm import near_duplicates as module
+from caisse.llm import line_dedup, near_duplicates as module
 from caisse.llm.decontamination import MASKS, drop_contaminated, find_overlaps
 from caisse.llm.line_dedup import drop_repeated_lines, within_edits
 from caisse.llm.near_duplicates import near_duplicates, one_of_each_group
@@ -216,3 +218,25 @@ def test_repeated_passages_match_all_windows(text_table, odd_texts, crowded, mon
         spans = sum(1 for i, g in enumerate(gone) if g and not (i and gone[i - 1]))
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(data), len(data) - len(kept), spans)
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_lines_of_large_batches_are_hashed_in_little_memory():
+    texts = ["\n".join(f"line {k} of text {n}, made up for this test" for k in range(100)) for n in range(1000)]
+    batch = pa.record_batch([pa.array(range(1000)), pa.array(texts)], ["doc_id", "text"])
+    list(line_dedup._occurrences([batch]))  # fills the tables that workers keep
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in line_dedup._occurrences([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 100_000
+    assert most < 16 << 20
+
+
+def test_a_line_of_many_texts_is_looked_up_once_a_batch():
+    filling = "\n".join("0123456789" for _ in range(1000))  # too short to be looked up
+    texts = pa.record_batch([pa.array([f"{filling}\nthis line stands in every text"] * 300)], ["text"])
+    once = pa.record_batch([pa.array(["this line stands in every text"])], ["text"])
+    count = lambda batch: sum(part.num_rows for part in line_dedup._lookups([batch]))
+    assert count(texts) == count(once)
